@@ -13,7 +13,7 @@ import warnings
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fieldtrials.plans import cleaning, merging, protocol
+from fieldtrials.plans import cleaning, lsmeans, merging, protocol
 from fieldtrials.sources.tables import SeasonTables
 
 CURRENT_SEASON = (2021,)
@@ -215,3 +215,85 @@ def exclude_trials(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sort_multiyear_plots(spark: SparkSession, data_dir: str) -> DataFrame:
     return merging.sort_multiyear_plots(spark, _seasons(SeasonTables(spark, data_dir)))
+
+
+# ---------------------------------------------------------------- models
+
+def _by_location(t: SeasonTables) -> DataFrame:
+    return lsmeans.lsmeans_by_location(_observations(t))
+
+
+def _overall(t: SeasonTables) -> DataFrame:
+    return lsmeans.lsmeans_overall(_observations(t))
+
+
+def _report(t: SeasonTables) -> DataFrame:
+    obs = _observations(t)
+    return lsmeans.lsmeans_report(lsmeans.lsmeans_by_location(obs), lsmeans.lsmeans_overall(obs))
+
+
+def _report_multiyear(t: SeasonTables) -> DataFrame:
+    obs = _observations_multiyear(t)
+    return lsmeans.lsmeans_report(lsmeans.lsmeans_by_location(obs), lsmeans.lsmeans_overall(obs),
+                                  lsmeans.multiyear_labels())
+
+
+def _year_in_location(t: SeasonTables) -> DataFrame:
+    return lsmeans.lsmeans_year_in_location(_observations_multiyear(t))
+
+
+def lsmeans_by_location(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Within-site LS-means per trial, site and trait (current season)."""
+    return _by_location(SeasonTables(spark, data_dir))
+
+
+def lsmeans_overall(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Across-site LS-means per trial and trait (multi-site trials)."""
+    return _overall(SeasonTables(spark, data_dir))
+
+
+def lsmeans_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Long form of the one-season LS-means report."""
+    return _report(SeasonTables(spark, data_dir))
+
+
+def lsmeans_report_multiyear(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Long form of the two-season LS-means report (site-years as sites)."""
+    return _report_multiyear(SeasonTables(spark, data_dir))
+
+
+def lsmeans_year_in_location(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _year_in_location(SeasonTables(spark, data_dir))
+
+
+def lsmeans_crossed_years(spark: SparkSession, data_dir: str) -> DataFrame:
+    return lsmeans.lsmeans_crossed_years(_observations_multiyear(SeasonTables(spark, data_dir)))
+
+
+def lsmeans_fit_status(spark: SparkSession, data_dir: str) -> DataFrame:
+    return lsmeans.fit_status(_observations(SeasonTables(spark, data_dir)))
+
+
+def combined_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
+    return lsmeans.combined_ranking(_year_in_location(SeasonTables(spark, data_dir)))
+
+
+def multi_location_trials(spark: SparkSession, data_dir: str) -> DataFrame:
+    return lsmeans.multi_location_trials(_observations(SeasonTables(spark, data_dir)))
+
+
+def pivot_location_traits(spark: SparkSession, data_dir: str) -> DataFrame:
+    return lsmeans.pivot_location_traits(_by_location(SeasonTables(spark, data_dir)))
+
+
+def nest_trial_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    return lsmeans.nest_trial_groups(_observations(SeasonTables(spark, data_dir)))
+
+
+def round_estimates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Within-site LS-means with the value the reports show."""
+    from fieldtrials.functions.numbers import round_estimate
+
+    by_loc = _by_location(SeasonTables(spark, data_dir))
+    return by_loc.select("test", "loc", "trait", "genotype", "lsmean",
+                         round_estimate("lsmean").alias("shown"))

@@ -20,12 +20,21 @@ RECOMMENDED_CONF = {
 }
 
 
+#: Model fits run one per Python worker; one BLAS thread each avoids
+#: oversubscribing the executor's cores.
+WORKER_ENV = {"OPENBLAS_NUM_THREADS": "1", "OMP_NUM_THREADS": "1", "MKL_NUM_THREADS": "1"}
+
+
 def build_session(master: str = "local[*]", app_name: str = "fieldtrials",
                   shuffle_partitions: int = 8, extra: dict | None = None) -> SparkSession:
     """Create (or reuse) a session with the library's recommended settings."""
+    for key, value in WORKER_ENV.items():
+        os.environ.setdefault(key, value)
     builder = (SparkSession.builder.master(master).appName(app_name)
                .config("spark.ui.enabled", "false")
                .config("spark.sql.shuffle.partitions", str(shuffle_partitions)))
+    for key, value in WORKER_ENV.items():
+        builder = builder.config(f"spark.executorEnv.{key}", value)
     for key, value in {**RECOMMENDED_CONF, **(extra or {})}.items():
         builder = builder.config(key, value)
     spark = builder.getOrCreate()
