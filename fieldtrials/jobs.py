@@ -13,7 +13,7 @@ import warnings
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fieldtrials.plans import cleaning, lsmeans, merging, protocol
+from fieldtrials.plans import cleaning, exports, lsmeans, merging, protocol, quality, reports
 from fieldtrials.sources.tables import SeasonTables
 
 CURRENT_SEASON = (2021,)
@@ -297,3 +297,107 @@ def round_estimates(spark: SparkSession, data_dir: str) -> DataFrame:
     by_loc = _by_location(SeasonTables(spark, data_dir))
     return by_loc.select("test", "loc", "trait", "genotype", "lsmean",
                          round_estimate("lsmean").alias("shown"))
+
+
+# ---------------------------------------------------------------- quality
+
+def missing_rate_by_trait(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.missing_rate_by_trait(_observations(SeasonTables(spark, data_dir)))
+
+
+def missing_samples(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.missing_samples(_observations(SeasonTables(spark, data_dir)))
+
+
+def trait_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.trait_histogram(_observations(SeasonTables(spark, data_dir)))
+
+
+def trait_quantiles_approx(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.trait_quantiles_approx(_observations(SeasonTables(spark, data_dir)))
+
+
+def unmatched_nir_scans(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = SeasonTables(spark, data_dir)
+    return quality.unmatched_nir_scans(t.nir_scans, t.nir_master)
+
+
+def duplicate_plot_readings(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.duplicate_plot_readings(_merged(SeasonTables(spark, data_dir)))
+
+
+def trial_design_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.trial_design_summary(_plots(SeasonTables(spark, data_dir)))
+
+
+def nir_error_screen(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = SeasonTables(spark, data_dir)
+    return quality.nir_error_screen(t.nir_scans, t.nir_master)
+
+
+def site_coverage_audit(spark: SparkSession, data_dir: str, site: str = "AVN") -> DataFrame:
+    t = SeasonTables(spark, data_dir)
+    traits, _ = _protocols(t)
+    reps = protocol.listed_reps(traits, "sdwt", CURRENT_SEASON)
+    return quality.site_coverage_audit(_plots(t), _twt(t), reps, site)
+
+
+# ---------------------------------------------------------------- report layout
+
+def nonempty_report_columns(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.nonempty_report_columns(_report(SeasonTables(spark, data_dir)))
+
+
+def report_bands(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.report_bands(_report(SeasonTables(spark, data_dir)))
+
+
+def split_report_label(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = SeasonTables(spark, data_dir)
+    return reports.split_report_labels(_report(t), _report_multiyear(t))
+
+
+# ---------------------------------------------------------------- exports
+
+def _output_folder(spark: SparkSession, data_dir: str, name: str) -> str:
+    """A stable folder in the shared folder for one job's files over one
+    input folder, so that a rerun replaces the files it wrote before."""
+    import hashlib
+    import os
+
+    from fieldtrials.session import shared_folder
+
+    tag = hashlib.sha1(os.path.abspath(data_dir).encode()).hexdigest()[:10]
+    return os.path.join(shared_folder(spark), "outputs", tag, name)
+
+
+def export_plot_workbooks(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """One plot workbook per trial; returns the manifest of written files."""
+    folder = out_dir or _output_folder(spark, data_dir, "plot_workbooks")
+    manifest = exports.export_plot_workbooks(_merged(SeasonTables(spark, data_dir)), folder)
+    return exports.materialise_manifest(manifest, folder)
+
+
+def export_lsmeans_workbooks(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """One banded LS-means workbook per trial (one season)."""
+    folder = out_dir or _output_folder(spark, data_dir, "lsmeans_workbooks")
+    manifest = exports.export_lsmeans_workbooks(_report(SeasonTables(spark, data_dir)), folder)
+    return exports.materialise_manifest(manifest, folder)
+
+
+def export_lsmeans_workbooks_multiyear(spark: SparkSession, data_dir: str,
+                                       out_dir: str | None = None) -> DataFrame:
+    """One banded LS-means workbook per trial (two seasons)."""
+    folder = out_dir or _output_folder(spark, data_dir, "lsmeans_workbooks_multiyear")
+    manifest = exports.export_lsmeans_workbooks(_report_multiyear(SeasonTables(spark, data_dir)), folder)
+    return exports.materialise_manifest(manifest, folder)
+
+
+def write_result_table(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Store the merged plot table as Parquet and CSV; return the Parquet
+    copy read back with the declared schema."""
+    from fieldtrials.session import fresh_folder
+
+    folder = out_dir or fresh_folder(spark, "result_table")
+    parquet_copy, _ = exports.write_result_table(spark, _merged(SeasonTables(spark, data_dir)), folder)
+    return parquet_copy

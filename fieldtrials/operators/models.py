@@ -253,6 +253,9 @@ def _bfgs(fg, x0: np.ndarray, gtol: float = 1e-7, max_iter: int = 200
         if np.abs(g).max() <= gtol * max(1.0, abs(f)):
             return x, f, True
         d = -h @ g
+        longest = np.abs(d).max()
+        if longest > 10.0:
+            d = d * (10.0 / longest)
         slope = g @ d
         if slope >= 0:
             h = np.eye(len(x))
@@ -332,6 +335,11 @@ def reml_lsmeans(cells: pd.DataFrame, random_terms: Sequence[Sequence[str]],
     z = np.hstack(blocks)
     total = data["total"].to_numpy(float)
     ss = data["ss"].fillna(0.0).to_numpy(float)
+    with np.errstate(over="ignore", invalid="ignore", divide="ignore"):
+        return _fit_reml(data, n, total, ss, x, z, term_index, random_terms, genotype)
+
+
+def _fit_reml(data, n, total, ss, x, z, term_index, random_terms, genotype) -> RemlResult:
     problem = _RemlProblem(n, total, ss, x, z, np.array(term_index))
     k = len(random_terms)
 
