@@ -229,17 +229,15 @@ def fix_name_typos(parsed: DataFrame, fixes=TWT_NAME_FIXES) -> DataFrame:
                          F.upper("loc").alias("loc"))
 
 
-def clean_test_weight(readings: DataFrame, fixes=TWT_NAME_FIXES,
-                      rep_limit: int = 5,
-                      trial_rep_limits: Sequence[tuple[str, int]] = (("FQS ", 4),),
-                      keys: Sequence[str] = ("test", "genotype", "loc", "rep")) -> DataFrame:
-    """Clean test-weight table: the latest reading per trial, genotype, site and rep.
-
-    Only readable file types are used.  IDs are split into their fields (short
-    IDs give NULLs), known typos are fixed, sites upper-cased, year and rep read
-    as whole numbers.  Exact repeats count once; reps at or over ``rep_limit``
-    (and NULL reps) are dropped, and trials starting with a prefix of
-    ``trial_rep_limits`` also drop reps at or over their own limit.
+def typed_twt_readings(readings: DataFrame, fixes=TWT_NAME_FIXES, rep_limit: int = 5,
+                       trial_rep_limits: Sequence[tuple[str, int]] = (("FQS ", 4),)) -> DataFrame:
+    """Readable readings parsed, fixed and limited, exact repeats once.
+
+    Only readable file types are used.  IDs are split into their fields
+    (short IDs give NULLs), known typos are fixed, sites upper-cased, year and
+    rep read as whole numbers.  Reps at or over ``rep_limit`` (and NULL reps)
+    are dropped, and trials starting with a prefix of ``trial_rep_limits``
+    also drop reps at or over their own limit.
     """
     r = readable_twt_files(readings)
     sid = F.col("sample_id")
@@ -259,10 +257,42 @@ def clean_test_weight(readings: DataFrame, fixes=TWT_NAME_FIXES,
     for prefix, limit in trial_rep_limits:
         keep = keep & ~(F.coalesce(F.col("test").startswith(prefix), F.lit(False))
                         & (F.col("rep") >= limit))
-    limited = typed.where(keep)
+    return typed.where(keep)
+
+
+#: Keys of the latest test-weight reading.
+TWT_LATEST_KEYS = ("test", "genotype", "loc", "rep")
+
+
+def clean_test_weight(readings: DataFrame, fixes=TWT_NAME_FIXES,
+                      rep_limit: int = 5,
+                      trial_rep_limits: Sequence[tuple[str, int]] = (("FQS ", 4),),
+                      keys: Sequence[str] = TWT_LATEST_KEYS) -> DataFrame:
+    """Clean test-weight table: the latest reading per trial, genotype, site
+    and rep (NULLs grouping together; ties kept; NULL times dropped).  The
+    year is not a key, so a re-weigh in another season still supersedes."""
+    limited = typed_twt_readings(readings, fixes, rep_limit, trial_rep_limits)
     return latest_per_key(limited, list(keys), "twt_date_time").select(*CLEAN_TWT.names)
 
 
+#: Columns that identify a distinct valid NIR scan.
+NIR_SCAN_VALUES = ("nir_no", "date_time_of_analysis", "moisture", "protein_dry_basis",
+                   "oil_dry_basis")
+
+
+def distinct_valid_scans(scans: DataFrame) -> DataFrame:
+    """Valid scans reduced to their number, time and values, each once."""
+    return valid_nir_scans(scans).select(*NIR_SCAN_VALUES).distinct()
+
+
+def attach_master(latest: DataFrame, master: DataFrame) -> DataFrame:
+    """Clean NIR columns: scans with their plot identity from the master."""
+    m = _master(master)
+    joined = latest.join(m, latest["nir_no"] == m["__nir"], "left")
+    return joined.select("test", "code", "plot", "rep", "genotype", "loc", "year",
+                         "moisture", "nir_no", "oil_dry_basis", "protein_dry_basis")
+
+
 def unparsed_twt_readings(readings: DataFrame, rep_limit: int = 5) -> DataFrame:
     """Readable readings dropped for a short ID or an unusable replicate."""
     r = readable_twt_files(readings)
@@ -277,11 +307,15 @@ def unparsed_twt_readings(readings: DataFrame, rep_limit: int = 5) -> DataFrame:
 
 # ------------------------------------------------------------- corrections
 
-def _text(c) -> F.Column:
+def text_field(c) -> F.Column:
+    """A hand-typed text field: trimmed, with '' and 'NA' read as NULL."""
     s = trim_space(c)
     return F.when(~s.isin("", "NA"), s)
 
 
+_text = text_field
+
+
 def _utc_time(c) -> F.Column:
     s = _text(c)
     bare = F.regexp_replace(s, "(Z|[+-]00:?00)$", "")
