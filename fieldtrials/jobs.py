@@ -401,3 +401,13 @@ def write_result_table(spark: SparkSession, data_dir: str, out_dir: str | None =
     folder = out_dir or fresh_folder(spark, "result_table")
     parquet_copy, _ = exports.write_result_table(spark, _merged(SeasonTables(spark, data_dir)), folder)
     return parquet_copy
+
+
+# ---------------------------------------------------------------- whole season
+
+def season_batch_run(spark: SparkSession, data_dir: str, run_dir: str | None = None) -> DataFrame:
+    """Run the season end to end (resumable); (output, n_rows) per result."""
+    from fieldtrials.plans.batch import run_season
+
+    folder = run_dir or _output_folder(spark, data_dir, "season_run")
+    return run_season(spark, data_dir, folder)
