@@ -16,7 +16,8 @@ _USES = re.compile(r"^-- Uses: (.+)$", re.MULTILINE)
 
 
 def available() -> list[str]:
-    return sorted(f[:-4] for f in os.listdir(SQL_DIR) if f.endswith(".sql"))
+    """Jobs with reference SQL (files starting with '_' are shared parts)."""
+    return sorted(f[:-4] for f in os.listdir(SQL_DIR) if f.endswith(".sql") and not f.startswith("_"))
 
 
 def _raw(name: str) -> str:

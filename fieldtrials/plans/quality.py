@@ -188,16 +188,17 @@ def site_coverage_audit(clean_plots: DataFrame, clean_twt: DataFrame, sdwt_reps:
     reading or a gap.
 
     ``sdwt_reps`` is (test, reps_to_measure) of the seed-weight rows exactly
-    as the lead sheets list them; a plot is expected when its rep is covered.
+    as the lead sheets list them; a plot is expected once per lead-sheet row
+    covering its rep, so a repeated lead-sheet row repeats the plot.
     """
     reps = sdwt_reps.select(F.col("test").alias("__t"), F.col("reps_to_measure").alias("__r"))
     covered = (F.col("test") == F.col("__t")) & (F.col("rep") <= F.col("__r"))
     plots = clean_plots.withColumn("loc", F.upper("loc")).where(F.col("loc") == site)
     for prefix in exclude_prefixes:
         plots = plots.where(F.col("test").isNull() | ~F.col("test").startswith(prefix))
-    expected = (plots.join(reps, covered, "left_semi")
+    expected = (plots.join(reps, covered, "inner")
                 .select("genotype", "loc", "test", "year", "rep"))
-    readings = clean_twt.where(F.col("loc") == site).join(reps, covered, "left_semi")
+    readings = clean_twt.where(F.col("loc") == site).join(reps, covered, "inner").drop("__t", "__r")
     readings = latest_per_key(readings, ["test", "genotype", "loc", "rep"], "twt_date_time")
     joined = join_null_safe(expected, readings, ["test", "loc", "genotype", "rep", "year"], "left")
     return joined.select("test", "genotype", "loc", "year", "rep", "twt_moisture", "twt_weight",
