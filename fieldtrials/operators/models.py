@@ -236,6 +236,78 @@ class _RemlProblem:
         d_gamma = np.bincount(self.idx, weights=per_level, minlength=len(theta))
         return float(value), 2.0 * np.abs(theta) * np.sign(theta + (theta == 0)) * d_gamma
 
+    def prepare_blocks(self) -> None:
+        """Split the random levels into the largest term (b) and the rest (s).
+
+        A single term's block of Z'DZ is diagonal (each cell belongs to one
+        level of the term), so S = I + L Z'DZ L can be solved by eliminating
+        the b block in closed form and factoring only the Schur complement of
+        the remaining levels.
+        """
+        counts = np.bincount(self.idx)
+        self.big = int(np.argmax(counts))
+        b = np.flatnonzero(self.idx == self.big)
+        rest = np.flatnonzero(self.idx != self.big)
+        self.b_levels, self.s_levels = b, rest
+        self.bd = np.diag(self.ztdz)[b].copy()
+        self.b_bs = self.ztdz[np.ix_(b, rest)]
+        self.b_ss = self.ztdz[np.ix_(rest, rest)]
+        self.idx_s = self.idx[rest]
+        self.order = np.concatenate([b, rest])
+        self.eye_s = np.eye(len(rest))
+
+    def fast_value_and_grad(self, theta: np.ndarray) -> tuple[float, np.ndarray]:
+        """As :meth:`value_and_grad`, by block elimination of the largest term."""
+        theta = np.abs(theta)
+        lam_b = theta[self.big]
+        lam_s = theta[self.idx_s]
+        d = 1.0 + lam_b ** 2 * self.bd
+        s_bs = lam_b * self.b_bs * lam_s[None, :]
+        s_ss = self.eye_s + lam_s[:, None] * self.b_ss * lam_s[None, :]
+        sbs_d = s_bs / d[:, None]
+        t = s_ss - s_bs.T @ sbs_d
+        chol_t = np.linalg.cholesky(t)
+        t_inv = np.linalg.inv(t)
+        lam = theta[self.idx]
+        rhs = np.column_stack([lam[:, None] * self.ztdx, lam * self.ztdm])
+        rb, rs = rhs[self.b_levels], rhs[self.s_levels]
+        rb_d = rb / d[:, None]
+        ws = t_inv @ (rs - s_bs.T @ rb_d)
+        wb = rb_d - sbs_d @ ws
+        w = np.empty_like(rhs)
+        w[self.b_levels], w[self.s_levels] = wb, ws
+        s_lzx, s_lzm = w[:, :-1], w[:, -1]
+        lzx, lzm = rhs[:, :-1], rhs[:, -1]
+        xthx = self.xtdx - lzx.T @ s_lzx
+        xthm = self.xtdm - lzx.T @ s_lzm
+        mthm = self.mtdm - lzm @ s_lzm
+        chol_x = np.linalg.cholesky(xthx)
+        xthx_inv = np.linalg.inv(xthx)
+        beta = xthx_inv @ xthm
+        rss = max(mthm - beta @ xthm, 0.0)
+        pen = max(self.within + rss, 1e-300)
+        logdet = (np.log(d).sum() + 2.0 * np.log(np.diag(chol_t)).sum()
+                  + 2.0 * np.log(np.diag(chol_x)).sum())
+        value = (self.n_obs - self.p) * np.log(pen) + logdet
+        # diag(S^-1), then diag(Z'H^-1 Z) = (1 - diag(S^-1)) / lambda^2.
+        s_inv_diag = np.empty(len(lam))
+        s_inv_diag[self.b_levels] = 1.0 / d + np.einsum("ij,ij->i", sbs_d @ t_inv, sbs_d)
+        s_inv_diag[self.s_levels] = np.diag(t_inv)
+        b = self.ztdz
+        q = self.ztdx - b @ (lam[:, None] * s_lzx)
+        zthm = self.ztdm - b @ (lam * s_lzm)
+        zthr = zthm - q @ beta
+        qx = np.einsum("ij,ij->i", q @ xthx_inv, q)
+        grad = np.zeros(len(theta))
+        for k in range(len(theta)):
+            if theta[k] == 0.0:
+                continue
+            sel = self.idx == k
+            m_part = 2.0 * (1.0 - s_inv_diag[sel]).sum() / theta[k]
+            rest = 2.0 * theta[k] * (-qx[sel].sum() - (self.n_obs - self.p) * (zthr[sel] ** 2).sum() / pen)
+            grad[k] = m_part + rest
+        return float(value), grad
+
     def sigma2(self, theta: np.ndarray) -> float:
         _, rss, _ = self.solve(theta)
         return (self.within + rss) / (self.n_obs - self.p)

@@ -8,8 +8,9 @@ The plan of every model here is the same:
    check cultivar planted many times per rep does not skew it;
 2. hash-partition the cells by model group with an explicit partition count
    (so adaptive execution does not fold the small but CPU-heavy fits into a
-   handful of tasks);
-3. fit each group in NumPy with ``groupBy(...).applyInPandas``.
+   handful of tasks) and sort them by group within each partition;
+3. fit consecutive groups in NumPy inside one ``mapInPandas`` pass
+   (:func:`fieldtrials.operators.grouped.map_groups`).
 
 A group's cells are bounded by its trial design, whatever the plot count.
 """
@@ -24,6 +25,7 @@ from pyspark.sql import functions as F
 
 from fieldtrials.functions.labels import MULTIYEAR_TRAIT_LABELS, TRAIT_LABELS, recode
 from fieldtrials.functions.text import LABEL_SEPARATOR
+from fieldtrials.operators.grouped import map_groups
 from fieldtrials.operators.models import reml_lsmeans, within_location_lsmeans
 from fieldtrials.schemas import fields
 
@@ -56,21 +58,18 @@ def observation_cells(obs: DataFrame, keys: Sequence[str]) -> DataFrame:
                  F.coalesce(F.var_pop("value") * F.count("value"), F.lit(0.0)).alias("ss")))
 
 
-def _group_key_values(pdf: pd.DataFrame, keys: Sequence[str]) -> dict:
-    first = pdf.iloc[0]
-    return {k: (None if pd.isna(first[k]) else first[k]) for k in keys}
+def _result_rows(key_values: dict, keys: Sequence[str], genotypes, values) -> list[tuple]:
+    head = tuple(key_values[k] for k in keys)
+    return [head + (g, None if v is None or pd.isna(v) else float(v))
+            for g, v in zip(genotypes, values)]
 
 
-def _rows(key_values: dict, genotypes, values) -> pd.DataFrame:
-    out = pd.DataFrame({"genotype": list(genotypes)})
-    for k, v in key_values.items():
-        out[k] = v
-    out["lsmean"] = [None if v is None or pd.isna(v) else float(v) for v in values]
-    return out
+def _group_genotypes(pdf: pd.DataFrame) -> list:
+    return [None if pd.isna(g) else g for g in pd.unique(pdf["genotype"])]
 
 
-def _all_genotypes(pdf: pd.DataFrame) -> list:
-    return list(pd.unique(pdf["genotype"]))
+def _result_schema(group: Sequence[str]):
+    return fields(", ".join(f"{c} string" for c in group) + ", genotype string, lsmean double")
 
 
 def lsmeans_by_location(obs: DataFrame, group: Sequence[str] = ("test", "loc", "trait")
@@ -83,18 +82,15 @@ def lsmeans_by_location(obs: DataFrame, group: Sequence[str] = ("test", "loc", "
     """
     group = list(group)
     cells = observation_cells(obs, group + ["genotype", "rep"])
-    out_cols = group + ["genotype", "lsmean"]
-    schema = fields(", ".join(f"{c} string" for c in group) + ", genotype string, lsmean double")
 
-    def fit(pdf: pd.DataFrame) -> pd.DataFrame:
-        key_values = _group_key_values(pdf, group)
-        estimates, status = within_location_lsmeans(pdf)
+    def fit(key_values: dict, pdf: pd.DataFrame) -> list[tuple]:
+        estimates, _ = within_location_lsmeans(pdf)
         if estimates is None:
-            return _rows(key_values, _all_genotypes(pdf), [None] * pdf["genotype"].nunique(dropna=False))[out_cols]
-        return _rows(key_values, estimates.index, estimates.to_numpy())[out_cols]
+            genotypes = _group_genotypes(pdf)
+            return _result_rows(key_values, group, genotypes, [None] * len(genotypes))
+        return _result_rows(key_values, group, estimates.index, estimates.to_numpy())
 
-    return (cells.repartition(_fit_partitions(cells), *group)
-            .groupBy(*group).applyInPandas(fit, schema))
+    return map_groups(cells, group, fit, _result_schema(group), _fit_partitions(cells))
 
 
 def multi_location_trials(obs: DataFrame, loc: str = "loc") -> DataFrame:
@@ -104,8 +100,8 @@ def multi_location_trials(obs: DataFrame, loc: str = "loc") -> DataFrame:
     return counts.where(F.col("n_locs") > 1).select("test", F.col("n_locs").cast("bigint"))
 
 
-def fit_mixed(obs: DataFrame, factors: Sequence[str], random_terms, group: Sequence[str] = ("test", "trait")
-              ) -> DataFrame:
+def fit_mixed(obs: DataFrame, factors: Sequence[str], random_terms,
+              group: Sequence[str] = ("test", "trait")) -> DataFrame:
     """REML LS-means per group with the given random terms.
 
     ``factors`` are the columns the terms use (besides ``genotype``).  A
@@ -114,20 +110,16 @@ def fit_mixed(obs: DataFrame, factors: Sequence[str], random_terms, group: Seque
     group = list(group)
     factors = [f for f in factors if f != "genotype"]
     cells = observation_cells(obs, group + factors + ["genotype"])
-    out_cols = group + ["genotype", "lsmean"]
-    schema = fields(", ".join(f"{c} string" for c in group) + ", genotype string, lsmean double")
     terms = [tuple(t) for t in random_terms]
 
-    def fit(pdf: pd.DataFrame) -> pd.DataFrame:
-        key_values = _group_key_values(pdf, group)
+    def fit(key_values: dict, pdf: pd.DataFrame) -> list[tuple]:
         result = reml_lsmeans(pdf, terms)
         if result.lsmeans is None:
-            genotypes = _all_genotypes(pdf)
-            return _rows(key_values, genotypes, [None] * len(genotypes))[out_cols]
-        return _rows(key_values, result.lsmeans.index, result.lsmeans.to_numpy())[out_cols]
+            genotypes = _group_genotypes(pdf)
+            return _result_rows(key_values, group, genotypes, [None] * len(genotypes))
+        return _result_rows(key_values, group, result.lsmeans.index, result.lsmeans.to_numpy())
 
-    return (cells.repartition(_fit_partitions(cells), *group)
-            .groupBy(*group).applyInPandas(fit, schema))
+    return map_groups(cells, group, fit, _result_schema(group), _fit_partitions(cells))
 
 
 def lsmeans_overall(obs: DataFrame, loc: str = "loc") -> DataFrame:
