@@ -189,6 +189,11 @@ class _RemlProblem:
         return beta, rss, logdet
 
     def deviance(self, theta: np.ndarray) -> float:
+        if hasattr(self, "bd"):
+            try:
+                return self.fast_value_and_grad(theta)[0]
+            except np.linalg.LinAlgError:
+                return np.inf
         try:
             _, rss, logdet = self.solve(theta)
         except np.linalg.LinAlgError:
@@ -256,8 +261,17 @@ class _RemlProblem:
         self.order = np.concatenate([b, rest])
         self.eye_s = np.eye(len(rest))
 
+    def _b_times(self, y: np.ndarray) -> np.ndarray:
+        """Z'DZ @ y using its diagonal block for the largest term."""
+        yb, ys = y[self.b_levels], y[self.s_levels]
+        out = np.empty_like(y)
+        out[self.b_levels] = self.bd[:, None] * yb + self.b_bs @ ys
+        out[self.s_levels] = self.b_bs.T @ yb + self.b_ss @ ys
+        return out
+
     def fast_value_and_grad(self, theta: np.ndarray) -> tuple[float, np.ndarray]:
         """As :meth:`value_and_grad`, by block elimination of the largest term."""
+        sign = np.where(theta < 0, -1.0, 1.0)
         theta = np.abs(theta)
         lam_b = theta[self.big]
         lam_s = theta[self.idx_s]
@@ -289,23 +303,23 @@ class _RemlProblem:
         logdet = (np.log(d).sum() + 2.0 * np.log(np.diag(chol_t)).sum()
                   + 2.0 * np.log(np.diag(chol_x)).sum())
         value = (self.n_obs - self.p) * np.log(pen) + logdet
-        # diag(S^-1), then diag(Z'H^-1 Z) = (1 - diag(S^-1)) / lambda^2.
-        s_inv_diag = np.empty(len(lam))
-        s_inv_diag[self.b_levels] = 1.0 / d + np.einsum("ij,ij->i", sbs_d @ t_inv, sbs_d)
-        s_inv_diag[self.s_levels] = np.diag(t_inv)
-        b = self.ztdz
-        q = self.ztdx - b @ (lam[:, None] * s_lzx)
-        zthm = self.ztdm - b @ (lam * s_lzm)
+        # 2 theta_k diag(Z'H^-1 Z)_j = 2 diag(B L S^-1)_j for level j of term k
+        # (from S^-1 = I - L B L S^-1), formed block by block with no division.
+        inv_bs = -sbs_d @ t_inv
+        inv_bb_diag = 1.0 / d + np.einsum("ij,ij->i", sbs_d @ t_inv, sbs_d)
+        bls = np.empty(len(lam))
+        bls[self.b_levels] = (self.bd * lam_b * inv_bb_diag
+                              + np.einsum("ij,ij->i", self.b_bs * lam_s[None, :], inv_bs))
+        bls[self.s_levels] = (lam_b * np.einsum("ij,ij->j", self.b_bs, inv_bs)
+                              + np.einsum("ij,ji->i", self.b_ss * lam_s[None, :], t_inv))
+        q = self.ztdx - self._b_times(lam[:, None] * s_lzx)
+        zthm = self.ztdm - self._b_times((lam * s_lzm)[:, None])[:, 0]
         zthr = zthm - q @ beta
         qx = np.einsum("ij,ij->i", q @ xthx_inv, q)
-        grad = np.zeros(len(theta))
-        for k in range(len(theta)):
-            if theta[k] == 0.0:
-                continue
-            sel = self.idx == k
-            m_part = 2.0 * (1.0 - s_inv_diag[sel]).sum() / theta[k]
-            rest = 2.0 * theta[k] * (-qx[sel].sum() - (self.n_obs - self.p) * (zthr[sel] ** 2).sum() / pen)
-            grad[k] = m_part + rest
+        per_level = -qx - (self.n_obs - self.p) * zthr ** 2 / pen
+        by_term = np.bincount(self.idx, weights=per_level, minlength=len(theta))
+        bls_term = np.bincount(self.idx, weights=bls, minlength=len(theta))
+        grad = sign * (2.0 * bls_term + 2.0 * theta * by_term)
         return float(value), grad
 
     def sigma2(self, theta: np.ndarray) -> float:
@@ -415,9 +429,11 @@ def _fit_reml(data, n, total, ss, x, z, term_index, random_terms, genotype) -> R
     problem = _RemlProblem(n, total, ss, x, z, np.array(term_index))
     k = len(random_terms)
 
+    problem.prepare_blocks()
+
     def fg(theta):
         try:
-            return problem.value_and_grad(theta)
+            return problem.fast_value_and_grad(theta)
         except np.linalg.LinAlgError:
             return np.inf, np.zeros(k)
 
