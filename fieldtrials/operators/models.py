@@ -37,15 +37,23 @@ ESTIMABLE_TOL = 1e-7
 
 # ---------------------------------------------------------------- helpers
 
+def _factor(values) -> tuple[np.ndarray, list]:
+    """Sorted level codes of one column; NULL is a level of its own."""
+    codes, uniques = pd.factorize(pd.Series(values), sort=True, use_na_sentinel=False)
+    labels = [None if (u is None or (isinstance(u, float) and np.isnan(u))) else u for u in uniques]
+    return np.asarray(codes, dtype=np.int64), labels
+
+
 def _codes(frame: pd.DataFrame, columns: Sequence[str]) -> tuple[np.ndarray, int]:
     """Integer level codes of the combination of ``columns`` (NULL is a level)."""
-    keys = frame[list(columns)].astype(object).where(frame[list(columns)].notna(), "\0null")
+    combined = np.zeros(len(frame), dtype=np.int64)
+    for c in columns:
+        codes, labels = _factor(frame[c].to_numpy(dtype=object))
+        combined = combined * max(len(labels), 1) + codes
     if len(columns) == 1:
-        codes, uniques = pd.factorize(keys.iloc[:, 0], sort=True)
-    else:
-        tuples = pd.Series(list(map(tuple, keys.to_numpy())), index=frame.index)
-        codes, uniques = pd.factorize(tuples, sort=True)
-    return np.asarray(codes), len(uniques)
+        return combined, int(combined.max()) + 1 if len(combined) else 0
+    uniq, inverse = np.unique(combined, return_inverse=True)
+    return inverse.astype(np.int64), len(uniq)
 
 
 def _indicator(codes: np.ndarray, levels: int) -> np.ndarray:
@@ -67,7 +75,8 @@ def within_location_lsmeans(cells: pd.DataFrame, genotype: str = "genotype",
     data = cells[cells["n"] > 0]
     if data.empty:
         return None, "failed"
-    g_codes, n_g = _codes(data, [genotype])
+    g_codes, g_labels = _factor(data[genotype].to_numpy(dtype=object))
+    n_g = len(g_labels)
     r_codes, n_r = _codes(data, [rep])
     if n_g < 2 or n_r < 2:
         return None, "failed"
@@ -87,10 +96,7 @@ def within_location_lsmeans(cells: pd.DataFrame, genotype: str = "genotype",
     leak = np.abs(contrasts @ residual_projector).max(axis=1)
     scale = np.abs(contrasts).sum(axis=1)
     estimates[leak > ESTIMABLE_TOL * scale] = np.nan
-    genotypes = pd.factorize(
-        data[genotype].astype(object).where(data[genotype].notna(), "\0null"), sort=True)[1]
-    index = [None if g == "\0null" else g for g in genotypes]
-    return pd.Series(estimates, index=index), "ok"
+    return pd.Series(estimates, index=g_labels), "ok"
 
 
 # ---------------------------------------------------------------- REML
@@ -104,7 +110,7 @@ class RemlResult:
 
 
 def _nelder_mead(f, x0: np.ndarray, step: float = 0.6, xtol: float = 1e-9,
-                 ftol: float = 1e-11, max_evals: int = 4000) -> tuple[np.ndarray, float, bool]:
+                 ftol: float = 1e-11, max_evals: int = 1500) -> tuple[np.ndarray, float, bool]:
     """Minimise ``f`` from ``x0`` (standard reflection/expansion/contraction)."""
     k = len(x0)
     simplex = [x0.copy()]
@@ -407,25 +413,43 @@ def reml_lsmeans(cells: pd.DataFrame, random_terms: Sequence[Sequence[str]],
         return RemlResult(None, "failed")
     n = data["n"].to_numpy(float)
     n_obs = n.sum()
-    g_codes, n_g = _codes(data, [genotype])
+    g_codes, g_labels = _factor(data[genotype].to_numpy(dtype=object))
+    n_g = len(g_labels)
     if n_g < 2:
         return RemlResult(None, "failed")
-    blocks, term_index = [], []
-    for k, term in enumerate(random_terms):
+    coded = []
+    for term in random_terms:
         codes, levels = _codes(data, list(term))
         if levels < 2 or levels >= n_obs:
             return RemlResult(None, "failed")
+        coded.append((tuple(term), codes, levels))
+    total = data["total"].to_numpy(float)
+    ss = data["ss"].fillna(0.0).to_numpy(float)
+    saturated = [c for c in coded if c[2] == len(data)]
+    if saturated and ss.sum() <= 1e-12 * max(1.0, float((total ** 2 / n).sum())):
+        # No spread within cells and a term with one level per cell: the
+        # residual variance cannot be told from that term's and its REML
+        # optimum is zero.  The limit is REML on the cell means, with the
+        # saturated term as the residual.
+        total = total / n
+        n = np.ones(len(data))
+        ss = np.zeros(len(data))
+        coded = [c for c in coded if c is not saturated[0]]
+        random_terms = [c[0] for c in coded]
+        if not coded:
+            means = np.bincount(g_codes, weights=total) / np.bincount(g_codes)
+            return RemlResult(pd.Series(means, index=g_labels), "ok", {}, True)
+    blocks, term_index = [], []
+    for k, (_, codes, levels) in enumerate(coded):
         blocks.append(_indicator(codes, levels))
         term_index.extend([k] * levels)
     x = _indicator(g_codes, n_g)
     z = np.hstack(blocks)
-    total = data["total"].to_numpy(float)
-    ss = data["ss"].fillna(0.0).to_numpy(float)
     with np.errstate(over="ignore", invalid="ignore", divide="ignore"):
-        return _fit_reml(data, n, total, ss, x, z, term_index, random_terms, genotype)
+        return _fit_reml(g_labels, n, total, ss, x, z, term_index, random_terms)
 
 
-def _fit_reml(data, n, total, ss, x, z, term_index, random_terms, genotype) -> RemlResult:
+def _fit_reml(g_labels, n, total, ss, x, z, term_index, random_terms) -> RemlResult:
     problem = _RemlProblem(n, total, ss, x, z, np.array(term_index))
     k = len(random_terms)
 
@@ -451,7 +475,4 @@ def _fit_reml(data, n, total, ss, x, z, term_index, random_terms, genotype) -> R
     sigma2 = problem.sigma2(best_x)
     variances = {":".join(t): float(sigma2 * best_x[i] ** 2) for i, t in enumerate(random_terms)}
     variances["residual"] = float(sigma2)
-    genotypes = pd.factorize(
-        data[genotype].astype(object).where(data[genotype].notna(), "\0null"), sort=True)[1]
-    index = [None if g == "\0null" else g for g in genotypes]
-    return RemlResult(pd.Series(beta, index=index), "ok", variances, converged)
+    return RemlResult(pd.Series(beta, index=g_labels), "ok", variances, converged)

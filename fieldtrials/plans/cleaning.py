@@ -176,8 +176,11 @@ def clean_nir_scans(scans: DataFrame, master: DataFrame) -> DataFrame:
     master lookup comes last, on the already reduced rows.
     """
     values = ["nir_no", "date_time_of_analysis", "moisture", "protein_dry_basis", "oil_dry_basis"]
-    valid = valid_nir_scans(scans).select(*values).distinct()
-    latest = latest_nir_per_number(valid)
+    valid = valid_nir_scans(scans).select(*values)
+    # Latest first, then the de-duplication: the duplicates are removed on the
+    # partitioning by sample number that the latest-per-key step already made,
+    # so it needs no shuffle of its own.
+    latest = latest_nir_per_number(valid).distinct()
     m = _master(master)
     joined = latest.join(m, latest["nir_no"] == m["__nir"], "left")
     return joined.select("test", "code", "plot", "rep", "genotype", "loc", "year",
@@ -231,7 +234,7 @@ def fix_name_typos(parsed: DataFrame, fixes=TWT_NAME_FIXES) -> DataFrame:
 
 def typed_twt_readings(readings: DataFrame, fixes=TWT_NAME_FIXES, rep_limit: int = 5,
                        trial_rep_limits: Sequence[tuple[str, int]] = (("FQS ", 4),)) -> DataFrame:
-    """Readable readings parsed, fixed and limited, exact repeats once.
+    """Readable readings parsed, fixed and limited (exact repeats may remain).
 
     Only readable file types are used.  IDs are split into their fields
     (short IDs give NULLs), known typos are fixed, sites upper-cased, year and
@@ -252,7 +255,7 @@ def typed_twt_readings(readings: DataFrame, fixes=TWT_NAME_FIXES, rep_limit: int
         F.col("moisture").alias("twt_moisture"), F.col("weight").alias("twt_weight"),
         F.col("temperature").alias("twt_temperature"),
         F.col("date_time").alias("twt_date_time"),
-    ).distinct()
+    )
     keep = F.col("rep") < rep_limit
     for prefix, limit in trial_rep_limits:
         keep = keep & ~(F.coalesce(F.col("test").startswith(prefix), F.lit(False))
@@ -272,7 +275,9 @@ def clean_test_weight(readings: DataFrame, fixes=TWT_NAME_FIXES,
     and rep (NULLs grouping together; ties kept; NULL times dropped).  The
     year is not a key, so a re-weigh in another season still supersedes."""
     limited = typed_twt_readings(readings, fixes, rep_limit, trial_rep_limits)
-    return latest_per_key(limited, list(keys), "twt_date_time").select(*CLEAN_TWT.names)
+    # Exact repeats are removed after the latest-per-key step, on its
+    # partitioning, which saves a shuffle; the result is the same.
+    return latest_per_key(limited, list(keys), "twt_date_time").select(*CLEAN_TWT.names).distinct()
 
 
 #: Columns that identify a distinct valid NIR scan.
@@ -285,6 +290,11 @@ def distinct_valid_scans(scans: DataFrame) -> DataFrame:
     return valid_nir_scans(scans).select(*NIR_SCAN_VALUES).distinct()
 
 
+def distinct_typed_twt_readings(readings: DataFrame) -> DataFrame:
+    """Parsed, fixed and limited readings, each distinct reading once."""
+    return typed_twt_readings(readings).distinct()
+
+
 def attach_master(latest: DataFrame, master: DataFrame) -> DataFrame:
     """Clean NIR columns: scans with their plot identity from the master."""
     m = _master(master)

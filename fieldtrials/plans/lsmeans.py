@@ -46,13 +46,20 @@ def _fit_partitions(df: DataFrame) -> int:
     return max(shuffle, 2 * spark.sparkContext.defaultParallelism)
 
 
+#: Canonical order of cell keys, so that models over the same factors share
+#: one aggregate (and its shuffle) within a query.
+CELL_KEY_ORDER = ("test", "trait", "loc", "site", "year", "rep", "genotype")
+
+
 def observation_cells(obs: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Cells of ``obs`` over ``keys``: n (non-NULL values), total, ss.
 
     Cells whose values are all NULL stay with ``n = 0``, so a genotype that
     was planned but never measured is still known to the fit.
     """
-    return (obs.groupBy(*keys)
+    known = [k for k in CELL_KEY_ORDER if k in keys]
+    ordered = known + [k for k in keys if k not in known]
+    return (obs.groupBy(*ordered)
             .agg(F.count("value").alias("n"),
                  F.coalesce(F.sum("value"), F.lit(0.0)).alias("total"),
                  F.coalesce(F.var_pop("value") * F.count("value"), F.lit(0.0)).alias("ss")))
@@ -100,16 +107,12 @@ def multi_location_trials(obs: DataFrame, loc: str = "loc") -> DataFrame:
     return counts.where(F.col("n_locs") > 1).select("test", F.col("n_locs").cast("bigint"))
 
 
-def fit_mixed(obs: DataFrame, factors: Sequence[str], random_terms,
-              group: Sequence[str] = ("test", "trait")) -> DataFrame:
-    """REML LS-means per group with the given random terms.
-
-    ``factors`` are the columns the terms use (besides ``genotype``).  A
-    failed group gives every genotype of the group a NULL LS-mean.
-    """
+def fit_mixed_cells(cells: DataFrame, random_terms, group: Sequence[str] = ("test", "trait")
+                    ) -> DataFrame:
+    """REML LS-means per group from cells (n, total, ss) over the factors the
+    random terms use.  A failed group gives every genotype of the group a
+    NULL LS-mean."""
     group = list(group)
-    factors = [f for f in factors if f != "genotype"]
-    cells = observation_cells(obs, group + factors + ["genotype"])
     terms = [tuple(t) for t in random_terms]
 
     def fit(key_values: dict, pdf: pd.DataFrame) -> list[tuple]:
@@ -122,14 +125,29 @@ def fit_mixed(obs: DataFrame, factors: Sequence[str], random_terms,
     return map_groups(cells, group, fit, _result_schema(group), _fit_partitions(cells))
 
 
-def lsmeans_overall(obs: DataFrame, loc: str = "loc") -> DataFrame:
+def fit_mixed(obs: DataFrame, factors: Sequence[str], random_terms,
+              group: Sequence[str] = ("test", "trait")) -> DataFrame:
+    """REML LS-means per group with the given random terms.
+
+    ``factors`` are the columns the terms use (besides ``genotype``).
+    """
+    group = list(group)
+    factors = [f for f in factors if f != "genotype"]
+    cells = observation_cells(obs, group + factors + ["genotype"])
+    return fit_mixed_cells(cells, random_terms, group)
+
+
+def lsmeans_overall(obs: DataFrame) -> DataFrame:
     """Across-site LS-means per trial and trait for trials grown at more than
-    one site: random site, rep-in-site and genotype-by-site effects."""
-    multi = multi_location_trials(obs, loc).select("test")
-    qualifying = obs.join(multi, "test", "left_semi")
-    if loc != "loc":
-        qualifying = qualifying.withColumn("loc", F.col(loc))
-    return fit_mixed(qualifying, ["loc", "rep"], ACROSS_SITE_TERMS)
+    one site: random site, rep-in-site and genotype-by-site effects.
+
+    The cells are the within-site model's cells, so a report computing both
+    aggregates the observations once; the trials' site counts come from the
+    cells too (a planned but unmeasured site still counts).
+    """
+    cells = observation_cells(obs, ["test", "loc", "trait", "genotype", "rep"])
+    multi = multi_location_trials(cells).select("test")
+    return fit_mixed_cells(cells.join(multi, "test", "left_semi"), ACROSS_SITE_TERMS)
 
 
 def with_site(obs_multiyear: DataFrame) -> DataFrame:

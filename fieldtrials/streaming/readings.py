@@ -36,7 +36,7 @@ def latest_twt_stream(spark: SparkSession, source_dir: str, work_dir: str,
                       files_per_batch: int | None = None) -> DataFrame:
     """Clean test-weight table kept current from arriving reading files."""
     state = run_latest_stream(
-        spark, source_dir, _with_file(TWT_EXPORT), cleaning.typed_twt_readings,
+        spark, source_dir, _with_file(TWT_EXPORT), cleaning.distinct_typed_twt_readings,
         list(cleaning.TWT_LATEST_KEYS), "twt_date_time",
         os.path.join(work_dir, "state"), os.path.join(work_dir, "checkpoint"),
         files_per_batch=files_per_batch)

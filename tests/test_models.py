@@ -88,3 +88,20 @@ def test_reml_shift_law():
     shifted = cells.assign(total=cells["total"] + 5.0 * cells["n"])
     moved = reml_lsmeans(shifted, ACROSS_SITE_TERMS).lsmeans
     assert np.allclose(moved.to_numpy(), base.to_numpy() + 5.0, rtol=1e-5)
+
+
+def test_reml_zero_within_spread_is_the_limit_of_small_spread():
+    # Invented design: one rep per site and a check with three identical
+    # copies per site, so the residual cannot be told from genotype-by-site.
+    rng = np.random.default_rng(11)
+    rows = []
+    for loc, eff in (("A", 0.0), ("B", 3.0), ("C", -1.0)):
+        for g in range(5):
+            value = 50 + g + eff + rng.normal(0, 1.0)
+            for _ in range(3 if g == 0 else 1):
+                rows.append((f"G{g}", loc, 1, value))
+    exact = reml_lsmeans(_cells(rows, ["genotype", "loc", "rep"]), ACROSS_SITE_TERMS)
+    jitter = [(g, loc, rep, v + rng.normal(0, 1e-4)) for g, loc, rep, v in rows]
+    near = reml_lsmeans(_cells(jitter, ["genotype", "loc", "rep"]), ACROSS_SITE_TERMS)
+    assert exact.status == "ok" and exact.converged
+    assert np.allclose(exact.lsmeans.to_numpy(), near.lsmeans.to_numpy(), rtol=1e-4)
