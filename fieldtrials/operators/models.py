@@ -436,9 +436,12 @@ def reml_lsmeans(cells: pd.DataFrame, random_terms: Sequence[Sequence[str]],
         ss = np.zeros(len(data))
         coded = [c for c in coded if c is not saturated[0]]
         random_terms = [c[0] for c in coded]
-        if not coded:
-            means = np.bincount(g_codes, weights=total) / np.bincount(g_codes)
-            return RemlResult(pd.Series(means, index=g_labels), "ok", {}, True)
+    if not coded or len(data) <= n_g:
+        # One cell per genotype (or no random term left): the generalised
+        # least-squares genotype effects are the cell means whatever the
+        # variances are.
+        means = np.bincount(g_codes, weights=total) / np.bincount(g_codes, weights=n)
+        return RemlResult(pd.Series(means, index=g_labels), "ok", {}, True)
     blocks, term_index = [], []
     for k, (_, codes, levels) in enumerate(coded):
         blocks.append(_indicator(codes, levels))

@@ -19,6 +19,7 @@ from __future__ import annotations
 
 from typing import Sequence
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -91,7 +92,10 @@ def lsmeans_by_location(obs: DataFrame, group: Sequence[str] = ("test", "loc", "
     cells = observation_cells(obs, group + ["genotype", "rep"])
 
     def fit(key_values: dict, pdf: pd.DataFrame) -> list[tuple]:
-        estimates, _ = within_location_lsmeans(pdf)
+        try:
+            estimates, _ = within_location_lsmeans(pdf)
+        except (np.linalg.LinAlgError, ValueError):
+            estimates = None
         if estimates is None:
             genotypes = _group_genotypes(pdf)
             return _result_rows(key_values, group, genotypes, [None] * len(genotypes))
@@ -116,8 +120,13 @@ def fit_mixed_cells(cells: DataFrame, random_terms, group: Sequence[str] = ("tes
     terms = [tuple(t) for t in random_terms]
 
     def fit(key_values: dict, pdf: pd.DataFrame) -> list[tuple]:
-        result = reml_lsmeans(pdf, terms)
-        if result.lsmeans is None:
+        try:
+            result = reml_lsmeans(pdf, terms)
+        except (np.linalg.LinAlgError, ValueError, ZeroDivisionError, FloatingPointError):
+            # A group whose fit breaks down numerically falls back to missing
+            # means, like a group that cannot be fitted; other groups go on.
+            result = None
+        if result is None or result.lsmeans is None:
             genotypes = _group_genotypes(pdf)
             return _result_rows(key_values, group, genotypes, [None] * len(genotypes))
         return _result_rows(key_values, group, result.lsmeans.index, result.lsmeans.to_numpy())
