@@ -411,3 +411,15 @@ def season_batch_run(spark: SparkSession, data_dir: str, run_dir: str | None = N
 
     folder = run_dir or _output_folder(spark, data_dir, "season_run")
     return run_season(spark, data_dir, folder)
+
+
+# ---------------------------------------------------------------- companions
+
+def observed_means_by_location(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Plain genotype means per trial, site and trait (current season)."""
+    return lsmeans.observed_means_by_location(_observations(SeasonTables(spark, data_dir)))
+
+
+def lsmeans_variance_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    """REML variances of the across-site model per trial and trait."""
+    return lsmeans.lsmeans_variance_components(_observations(SeasonTables(spark, data_dir)))

@@ -436,6 +436,9 @@ def reml_lsmeans(cells: pd.DataFrame, random_terms: Sequence[Sequence[str]],
         ss = np.zeros(len(data))
         coded = [c for c in coded if c is not saturated[0]]
         random_terms = [c[0] for c in coded]
+        residual_name = ":".join(saturated[0][0])
+    else:
+        residual_name = "residual"
     if not coded or len(data) <= n_g:
         # One cell per genotype (or no random term left): the generalised
         # least-squares genotype effects are the cell means whatever the
@@ -449,10 +452,11 @@ def reml_lsmeans(cells: pd.DataFrame, random_terms: Sequence[Sequence[str]],
     x = _indicator(g_codes, n_g)
     z = np.hstack(blocks)
     with np.errstate(over="ignore", invalid="ignore", divide="ignore"):
-        return _fit_reml(g_labels, n, total, ss, x, z, term_index, random_terms)
+        return _fit_reml(g_labels, n, total, ss, x, z, term_index, random_terms, residual_name)
 
 
-def _fit_reml(g_labels, n, total, ss, x, z, term_index, random_terms) -> RemlResult:
+def _fit_reml(g_labels, n, total, ss, x, z, term_index, random_terms,
+              residual_name: str = "residual") -> RemlResult:
     problem = _RemlProblem(n, total, ss, x, z, np.array(term_index))
     k = len(random_terms)
 
@@ -477,5 +481,6 @@ def _fit_reml(g_labels, n, total, ss, x, z, term_index, random_terms) -> RemlRes
     beta, _, _ = problem.solve(best_x)
     sigma2 = problem.sigma2(best_x)
     variances = {":".join(t): float(sigma2 * best_x[i] ** 2) for i, t in enumerate(random_terms)}
-    variances["residual"] = float(sigma2)
+    variances[residual_name] = float(sigma2)
+    variances.setdefault("residual", 0.0)
     return RemlResult(pd.Series(beta, index=g_labels), "ok", variances, converged)

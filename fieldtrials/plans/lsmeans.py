@@ -272,3 +272,47 @@ def nest_trial_groups(obs: DataFrame) -> DataFrame:
     item = F.struct("genotype", "rep", "plot", "value")
     return (obs.groupBy("test", "loc", "trait")
             .agg(F.count(F.lit(1)).alias("n"), F.sort_array(F.collect_list(item)).alias("obs")))
+
+
+# ---------------------------------------------------------------- companions
+
+def observed_means_by_location(obs: DataFrame) -> DataFrame:
+    """Plain genotype means per trial, site and trait, beside the LS-means.
+
+    ``n_values`` counts the non-missing observations; a planned genotype
+    without any has ``n_values = 0`` and a NULL mean.
+    """
+    return (obs.groupBy("test", "loc", "trait", "genotype")
+            .agg(F.count("value").alias("n_values"), F.avg("value").alias("mean")))
+
+
+VARIANCE_SCHEMA = fields(
+    "test string, trait string, n_obs bigint, var_loc double, var_loc_rep double, "
+    "var_loc_genotype double, var_residual double, status string")
+
+
+def lsmeans_variance_components(obs: DataFrame) -> DataFrame:
+    """REML variances of the across-site model per trial and trait.
+
+    Site, rep-in-site, genotype-by-site and residual variance of the model
+    behind :func:`lsmeans_overall`, for trials grown at more than one site.
+    A group that cannot be fitted has status 'failed' and NULL variances.
+    """
+    cells = observation_cells(obs, ["test", "loc", "trait", "genotype", "rep"])
+    multi = multi_location_trials(cells).select("test")
+    names = [":".join(t) for t in ACROSS_SITE_TERMS]
+
+    def fit(key_values: dict, pdf: pd.DataFrame) -> list[tuple]:
+        n_obs = int(pdf["n"].sum())
+        try:
+            result = reml_lsmeans(pdf, ACROSS_SITE_TERMS)
+        except (np.linalg.LinAlgError, ValueError, ZeroDivisionError, FloatingPointError):
+            result = None
+        head = (key_values["test"], key_values["trait"], n_obs)
+        if result is None or result.lsmeans is None:
+            return [head + (None, None, None, None, "failed")]
+        v = result.variances
+        return [head + tuple(v.get(n) for n in names) + (v.get("residual"), "ok")]
+
+    return map_groups(cells.join(multi, "test", "left_semi"), ["test", "trait"], fit,
+                      VARIANCE_SCHEMA, _fit_partitions(cells))

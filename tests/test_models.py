@@ -105,3 +105,17 @@ def test_reml_zero_within_spread_is_the_limit_of_small_spread():
     near = reml_lsmeans(_cells(jitter, ["genotype", "loc", "rep"]), ACROSS_SITE_TERMS)
     assert exact.status == "ok" and exact.converged
     assert np.allclose(exact.lsmeans.to_numpy(), near.lsmeans.to_numpy(), rtol=1e-4)
+
+
+def test_reml_variances_name_the_saturated_term_when_residual_vanishes():
+    rows = []
+    for loc, eff in (("A", 0.0), ("B", 3.0), ("C", -1.0)):
+        for g, v in enumerate([1.0, 2.5, 2.0, 4.0]):
+            value = 50 + v + eff + (0.3 if (g + ord(loc)) % 2 else -0.2)
+            # The first genotype's plots share one reading, so they repeat exactly.
+            rows.extend([(f"G{g}", loc, 1, value)] * (2 if g == 0 else 1))
+    result = reml_lsmeans(_cells(rows, ["genotype", "loc", "rep"]),
+                          [("loc",), ("loc", "genotype")])
+    assert result.status == "ok"
+    assert result.variances["residual"] == 0.0
+    assert result.variances["loc:genotype"] > 0.0
