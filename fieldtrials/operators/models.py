@@ -197,7 +197,7 @@ class _RemlProblem:
     def deviance(self, theta: np.ndarray) -> float:
         if hasattr(self, "bd"):
             try:
-                return self.fast_value_and_grad(theta)[0]
+                return self.value_and_grad_fast(theta)[0]
             except np.linalg.LinAlgError:
                 return np.inf
         try:
@@ -266,6 +266,129 @@ class _RemlProblem:
         self.idx_s = self.idx[rest]
         self.order = np.concatenate([b, rest])
         self.eye_s = np.eye(len(rest))
+        self.value_and_grad_fast = self.fast_value_and_grad
+        self._prepare_nested()
+
+    def _prepare_nested(self) -> None:
+        """Find a second term ``a`` in which the largest term is nested.
+
+        Each level of the largest term then meets one level of ``a``, so the
+        ``a`` block of the Schur complement is diagonal too and is eliminated
+        in closed form; only the remaining (small) terms are factored.
+        """
+        big_levels = self.b_levels
+        best = None
+        for k in np.unique(self.idx):
+            if k == self.big:
+                continue
+            a = np.flatnonzero(self.idx == k)
+            link = self.ztdz[np.ix_(big_levels, a)]
+            if (np.count_nonzero(link, axis=1) == 1).all() and (best is None or len(a) > len(best[1])):
+                best = (k, a, link)
+        if best is None:
+            return
+        k, a, link = best
+        a_of_b = np.argmax(link != 0, axis=1)
+        order = np.argsort(a_of_b, kind="stable")
+        b = big_levels[order]
+        a_of_b = a_of_b[order]
+        r = np.flatnonzero((self.idx != self.big) & (self.idx != k))
+        self.n_term = k
+        self.n_b, self.n_a, self.n_r = b, a, r
+        self.n_a_of_b = a_of_b
+        self.n_starts = np.flatnonzero(np.r_[True, a_of_b[1:] != a_of_b[:-1]])
+        self.n_ba = link[order, a_of_b]
+        self.n_bd = np.diag(self.ztdz)[b].copy()
+        self.n_ad = np.diag(self.ztdz)[a].copy()
+        self.n_br = self.ztdz[np.ix_(b, r)]
+        self.n_ar = self.ztdz[np.ix_(a, r)]
+        self.n_rr = self.ztdz[np.ix_(r, r)]
+        self.n_idx_r = self.idx[r]
+        self.n_eye_r = np.eye(len(r))
+        self.value_and_grad_fast = self.nested_value_and_grad
+
+    def _rows_by_a(self, m: np.ndarray) -> np.ndarray:
+        """Sum the rows of ``m`` (one per level of the largest term) by the
+        level of the nesting term they belong to."""
+        return np.add.reduceat(m, self.n_starts, axis=0)
+
+    def nested_value_and_grad(self, theta: np.ndarray) -> tuple[float, np.ndarray]:
+        """As :meth:`value_and_grad`, eliminating the largest term and the
+        term it is nested in, both in closed form."""
+        sign = np.where(theta < 0, -1.0, 1.0)
+        theta = np.abs(theta)
+        lb, la = theta[self.big], theta[self.n_term]
+        lr = theta[self.n_idx_r]
+        b, a, r, aob = self.n_b, self.n_a, self.n_r, self.n_a_of_b
+        # Blocks of S = I + L Z'DZ L: S_bb = diag(d), S_aa = diag(1 + la^2 ad),
+        # S_ba has one entry per row (column aob), S_br, S_ar, S_rr dense.
+        d = 1.0 + lb * lb * self.n_bd
+        s_ba = lb * la * self.n_ba
+        s_br = lb * self.n_br * lr[None, :]
+        s_ar = la * self.n_ar * lr[None, :]
+        s_rr = self.n_eye_r + lr[:, None] * self.n_rr * lr[None, :]
+        wa = s_ba / d
+        wr = s_br / d[:, None]
+        # Schur complement T of S_bb: T_aa is diagonal (nesting).
+        t_a = 1.0 + la * la * self.n_ad - self._rows_by_a(s_ba * wa)
+        t_ar = s_ar - self._rows_by_a(wa[:, None] * s_br)
+        t_rr = s_rr - s_br.T @ wr
+        v = t_ar / t_a[:, None]
+        u = t_rr - t_ar.T @ v
+        chol_u = np.linalg.cholesky(u)
+        u_inv = np.linalg.inv(u)
+        lam = theta[self.idx]
+        rhs = np.column_stack([lam[:, None] * self.ztdx, lam * self.ztdm])
+        rb, ra, rr = rhs[b], rhs[a], rhs[r]
+        rb_d = rb / d[:, None]
+        ra1 = ra - self._rows_by_a(s_ba[:, None] * rb_d)
+        rr1 = rr - s_br.T @ rb_d
+        w_r = u_inv @ (rr1 - v.T @ ra1)
+        w_a = (ra1 - t_ar @ w_r) / t_a[:, None]
+        w_b = rb_d - wa[:, None] * w_a[aob] - wr @ w_r
+        w = np.empty_like(rhs)
+        w[b], w[a], w[r] = w_b, w_a, w_r
+        s_lzx, s_lzm = w[:, :-1], w[:, -1]
+        lzx, lzm = rhs[:, :-1], rhs[:, -1]
+        xthx = self.xtdx - lzx.T @ s_lzx
+        xthm = self.xtdm - lzx.T @ s_lzm
+        mthm = self.mtdm - lzm @ s_lzm
+        chol_x = np.linalg.cholesky(xthx)
+        xthx_inv = np.linalg.inv(xthx)
+        beta = xthx_inv @ xthm
+        rss = max(mthm - beta @ xthm, 0.0)
+        pen = max(self.within + rss, 1e-300)
+        logdet = (np.log(d).sum() + np.log(t_a).sum() + 2.0 * np.log(np.diag(chol_u)).sum()
+                  + 2.0 * np.log(np.diag(chol_x)).sum())
+        value = (self.n_obs - self.p) * np.log(pen) + logdet
+        # diag(S^-1) block by block; then sum_j in k (B L S^-1)_jj =
+        # sum_j in k (1 - (S^-1)_jj) / theta_k, from L B L S^-1 = I - S^-1.
+        y = wa[:, None] * v[aob] - wr
+        inv_diag = np.empty(len(lam))
+        inv_diag[r] = np.diag(u_inv)
+        inv_diag[a] = 1.0 / t_a + np.einsum("ij,ij->i", v @ u_inv, v)
+        inv_diag[b] = 1.0 / d + wa * wa / t_a[aob] + np.einsum("ij,ij->i", y @ u_inv, y)
+        trace = np.bincount(self.idx, weights=1.0 - inv_diag, minlength=len(theta))
+        bls_term = np.divide(trace, theta, out=np.zeros_like(trace), where=theta > 0)
+        q = self.ztdx - self._nested_times(lam[:, None] * s_lzx)
+        zthm = self.ztdm - self._nested_times((lam * s_lzm)[:, None])[:, 0]
+        zthr = zthm - q @ beta
+        qx = np.einsum("ij,ij->i", q @ xthx_inv, q)
+        per_level = -qx - (self.n_obs - self.p) * zthr ** 2 / pen
+        by_term = np.bincount(self.idx, weights=per_level, minlength=len(theta))
+        grad = sign * (2.0 * bls_term + 2.0 * theta * by_term)
+        return float(value), grad
+
+    def _nested_times(self, y: np.ndarray) -> np.ndarray:
+        """Z'DZ @ y using the diagonal and one-entry-per-row blocks."""
+        b, a, r, aob = self.n_b, self.n_a, self.n_r, self.n_a_of_b
+        yb, ya, yr = y[b], y[a], y[r]
+        out = np.empty_like(y)
+        out[b] = self.n_bd[:, None] * yb + self.n_ba[:, None] * ya[aob] + self.n_br @ yr
+        out[a] = (self._rows_by_a(self.n_ba[:, None] * yb) + self.n_ad[:, None] * ya
+                  + self.n_ar @ yr)
+        out[r] = self.n_br.T @ yb + self.n_ar.T @ ya + self.n_rr @ yr
+        return out
 
     def _b_times(self, y: np.ndarray) -> np.ndarray:
         """Z'DZ @ y using its diagonal block for the largest term."""
@@ -464,7 +587,7 @@ def _fit_reml(g_labels, n, total, ss, x, z, term_index, random_terms,
 
     def fg(theta):
         try:
-            return problem.fast_value_and_grad(theta)
+            return problem.value_and_grad_fast(theta)
         except np.linalg.LinAlgError:
             return np.inf, np.zeros(k)
 

@@ -119,3 +119,42 @@ def test_reml_variances_name_the_saturated_term_when_residual_vanishes():
     assert result.status == "ok"
     assert result.variances["residual"] == 0.0
     assert result.variances["loc:genotype"] > 0.0
+
+
+def test_nested_elimination_matches_dense_likelihood():
+    import fieldtrials.operators.models as models
+    from fieldtrials.plans.lsmeans import YEAR_IN_LOCATION_TERMS
+
+    rng = np.random.default_rng(7)
+    rows = []
+    for site in ("S1", "S2", "S3"):
+        for year in (2020, 2021):
+            for rep in (1, 2):
+                for g in range(6):
+                    # Leave a few plots unmeasured so the design is unbalanced.
+                    if rng.random() < 0.15:
+                        continue
+                    rows.append((f"G{g}", site, year, rep, 40 + g + rng.normal(0, 2)))
+    cells = _cells(rows, ["genotype", "site", "year", "rep"])
+    captured = []
+    original = models._fit_reml
+
+    def capture(g_labels, n, total, ss, x, z, term_index, *rest):
+        captured.append(models._RemlProblem(n, total, ss, x, z, np.array(term_index)))
+        return original(g_labels, n, total, ss, x, z, term_index, *rest)
+
+    models._fit_reml = capture
+    try:
+        result = reml_lsmeans(cells, YEAR_IN_LOCATION_TERMS)
+    finally:
+        models._fit_reml = original
+    assert result.status == "ok"
+    problem = captured[0]
+    problem.prepare_blocks()
+    # genotype:site:year is nested in genotype:site, so the nested path is taken.
+    assert problem.value_and_grad_fast == problem.nested_value_and_grad
+    for theta in (np.array([0.5, 1.2, 0.3, 0.8, 1.5]), np.array([1.0, 0.0, 0.7, 0.0, 2.0])):
+        dense_value, dense_grad = problem.value_and_grad(theta)
+        value, grad = problem.nested_value_and_grad(theta)
+        assert value == pytest.approx(dense_value, rel=1e-10)
+        assert np.allclose(grad, dense_grad, rtol=1e-7, atol=1e-8)
