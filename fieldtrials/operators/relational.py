@@ -7,6 +7,7 @@ from typing import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import NumericType, StringType
 
 
 def null_safe_condition(left: DataFrame, right: DataFrame,
@@ -21,12 +22,48 @@ def null_safe_condition(left: DataFrame, right: DataFrame,
                   [left[lk].eqNullSafe(right[rk]) for lk, rk in zip(keys, right_keys)])
 
 
+def with_key_columns(df: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Add each key's value (NULL replaced by a default of its type) and its
+    null flag as plain columns ``__v_<key>`` and ``__n_<key>``.
+
+    Equality on both columns is null-safe equality on the key.  Joined on
+    such columns, a join's hash partitioning is on plain columns, so a later
+    grouping over them (a ``distinct`` that keeps them) needs no new shuffle.
+    Columns already present are reused.
+    """
+    add = {}
+    for k in keys:
+        if f"__v_{k}" in df.columns:
+            continue
+        dtype = df.schema[k].dataType
+        if isinstance(dtype, StringType):
+            value = F.coalesce(F.col(k), F.lit(""))
+        elif isinstance(dtype, NumericType):
+            value = F.coalesce(F.col(k), F.lit(0).cast(dtype))
+        else:
+            value = F.coalesce(F.col(k).cast("string"), F.lit(""))
+        add[f"__v_{k}"] = value
+        add[f"__n_{k}"] = F.col(k).isNull()
+    return df.withColumns(add) if add else df
+
+
 def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str],
-                   how: str = "left") -> DataFrame:
-    """Join on ``keys`` with NULL matching NULL, keeping one copy of the keys."""
+                   how: str = "left", keep_key_columns: bool = False) -> DataFrame:
+    """Join on ``keys`` with NULL matching NULL, keeping one copy of the keys.
+
+    With ``keep_key_columns`` the join runs on the left's
+    :func:`with_key_columns` columns, which stay in the result.
+    """
     r = right.select([F.col(c).alias(f"__r_{c}") if c in keys else F.col(c) for c in right.columns])
-    cond = reduce(lambda a, b: a & b,
-                  [left[k].eqNullSafe(r[f"__r_{k}"]) for k in keys])
+    if keep_key_columns:
+        left = with_key_columns(left, keys)
+        r = with_key_columns(r, [f"__r_{k}" for k in keys])
+        cond = reduce(lambda a, b: a & b,
+                      [(left[f"__v_{k}"] == r[f"__v___r_{k}"]) & (left[f"__n_{k}"] == r[f"__n___r_{k}"])
+                       for k in keys])
+    else:
+        cond = reduce(lambda a, b: a & b,
+                      [left[k].eqNullSafe(r[f"__r_{k}"]) for k in keys])
     joined = left.join(r, cond, how)
     if how in ("left_semi", "left_anti", "semi", "anti"):
         return joined

@@ -64,8 +64,11 @@ def merge_plot_data(clean_plots: DataFrame, clean_nir: DataFrame, clean_twt: Dat
     """
     plots = plots_for_matching(clean_plots)
     readings = apply_twt_corrections(matched_twt_readings(clean_twt, clean_plots), corrections)
-    with_nir = join_null_safe(plots, clean_nir, NIR_KEYS, "left")
-    with_twt = join_null_safe(with_nir, readings, TWT_KEYS, "left")
+    # The joins run on materialised key columns that stay until the distinct,
+    # so the distinct groups within the last join's partitioning instead of
+    # shuffling the merged table once more.
+    with_nir = join_null_safe(plots, clean_nir, NIR_KEYS, "left", keep_key_columns=True)
+    with_twt = join_null_safe(with_nir, readings, TWT_KEYS, "left", keep_key_columns=True)
     return with_twt.distinct().select(*MERGED_PLOTS.names)
 
 

@@ -49,3 +49,22 @@ def test_positions_follow_order_brute_force(spark):
     by_pos = sorted(got, key=lambda r: r["position"])
     keys = [key(r) for r in by_pos]
     assert keys == sorted(keys)
+
+
+def test_null_safe_join_on_key_columns_matches_brute_force(spark):
+    rng = random.Random(3)
+    # NULL, the empty string and zero stand side by side: the key columns'
+    # defaults must not make NULL equal to a real '' or 0.
+    ks, rs = [None, "", "a", "b"], [None, 0, 1, 2]
+    left = [(rng.choice(ks), rng.choice(rs), i) for i in range(60)]
+    right = [(rng.choice(ks), rng.choice(rs), f"w{i}") for i in range(40)]
+    ldf = spark.createDataFrame(left, "k string, r bigint, v int")
+    rdf = spark.createDataFrame(right, "k string, r bigint, w string")
+    joined = join_null_safe(ldf, rdf, ["k", "r"], "left", keep_key_columns=True)
+    got = sorted((r["v"], r["w"] or "") for r in joined.collect())
+    expected = []
+    for lk, lr, v in left:
+        hits = [w for rk, rr, w in right if rk == lk and rr == lr]
+        expected.extend((v, w) for w in hits or [""])
+    assert got == sorted(expected)
+    assert {"__v_k", "__n_k", "__v_r", "__n_r"} <= set(joined.columns)
