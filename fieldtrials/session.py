@@ -32,6 +32,7 @@ def build_session(master: str = "local[*]", app_name: str = "fieldtrials",
         os.environ.setdefault(key, value)
     builder = (SparkSession.builder.master(master).appName(app_name)
                .config("spark.ui.enabled", "false")
+               .config("spark.ui.showConsoleProgress", "false")
                .config("spark.sql.shuffle.partitions", str(shuffle_partitions)))
     for key, value in WORKER_ENV.items():
         builder = builder.config(f"spark.executorEnv.{key}", value)
