@@ -32,8 +32,6 @@ from typing import Sequence
 import numpy as np
 import pandas as pd
 
-ESTIMABLE_TOL = 1e-7
-
 
 # ---------------------------------------------------------------- helpers
 
@@ -64,10 +62,30 @@ def _indicator(codes: np.ndarray, levels: int) -> np.ndarray:
 
 # ---------------------------------------------------------------- OLS
 
+def _reps_connected(counts: np.ndarray) -> bool:
+    """Whether the genotype-rep design (``counts[g, r] > 0`` links g and r)
+    is one connected piece, found as the transitive closure over reps."""
+    present = (counts > 0).astype(np.int64)
+    reach = (present.T @ present) > 0
+    while True:
+        grown = (reach.astype(np.int64) @ reach.astype(np.int64)) > 0
+        if np.array_equal(grown, reach):
+            return bool(reach.all())
+        reach = grown
+
+
 def within_location_lsmeans(cells: pd.DataFrame, genotype: str = "genotype",
                             rep: str = "rep") -> tuple[pd.Series | None, str]:
     """LS-means of ``value ~ genotype + rep`` from cells (n, total).
 
+    The genotype block of the normal equations is diagonal, so it is absorbed
+    in closed form and only the reps x reps system is solved: the cost is
+    linear in the genotypes of the group.  With rep effects summing to zero a
+    genotype's LS-mean is its absorbed effect.  A genotype's LS-mean is
+    estimable exactly when the genotype-rep design is connected (every
+    genotype and rep here has a measured cell, so a piece of a split design
+    never reaches all reps); a split design gives NaN for every genotype.
+
     Returns (lsmeans indexed by genotype, status).  Status is 'failed' when
     the group has no values, fewer than two genotypes or fewer than two reps;
     then the first element is None.
@@ -82,20 +100,19 @@ def within_location_lsmeans(cells: pd.DataFrame, genotype: str = "genotype",
         return None, "failed"
     n = data["n"].to_numpy(float)
     total = data["total"].to_numpy(float)
-    x = np.hstack([np.ones((len(data), 1)), _indicator(g_codes, n_g), _indicator(r_codes, n_r)])
-    a = (x * n[:, None]).T @ x
-    b = x.T @ total
-    a_pinv = np.linalg.pinv(a, rcond=1e-10, hermitian=True)
-    theta = a_pinv @ b
-    residual_projector = np.eye(a.shape[0]) - a_pinv @ a
-    contrasts = np.zeros((n_g, a.shape[0]))
-    contrasts[:, 0] = 1.0
-    contrasts[np.arange(n_g), 1 + np.arange(n_g)] = 1.0
-    contrasts[:, 1 + n_g:] = 1.0 / n_r
-    estimates = contrasts @ theta
-    leak = np.abs(contrasts @ residual_projector).max(axis=1)
-    scale = np.abs(contrasts).sum(axis=1)
-    estimates[leak > ESTIMABLE_TOL * scale] = np.nan
+    counts = np.zeros((n_g, n_r))
+    np.add.at(counts, (g_codes, r_codes), n)
+    if not _reps_connected(counts):
+        return pd.Series(np.full(n_g, np.nan), index=g_labels), "ok"
+    g_count, r_count = counts.sum(axis=1), counts.sum(axis=0)
+    g_total = np.bincount(g_codes, weights=total, minlength=n_g)
+    r_total = np.bincount(r_codes, weights=total, minlength=n_r)
+    scaled = counts / g_count[:, None]
+    # Reduced system for the rep effects; it is singular only along the
+    # all-ones direction, which adding the all-ones matrix pins to sum zero.
+    reduced = np.diag(r_count) - counts.T @ scaled + 1.0
+    rep_effects = np.linalg.solve(reduced, r_total - scaled.T @ g_total)
+    estimates = (g_total - counts @ rep_effects) / g_count
     return pd.Series(estimates, index=g_labels), "ok"
 
 

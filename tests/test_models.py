@@ -45,6 +45,39 @@ def test_within_location_unestimable_is_null():
     assert np.isnan(est["C"]) and np.isnan(est["D"])
 
 
+
+def test_within_location_split_design_has_no_estimable_genotype():
+    rows = [("A", 1, 10), ("A", 2, 12), ("B", 1, 20), ("B", 2, 21), ("C", 3, 5), ("D", 3, 7)]
+    est, _ = within_location_lsmeans(_cells(rows, ["genotype", "rep"]))
+    assert est.isna().all()
+
+
+def _dense_within(rows):
+    """Least squares on the raw rows with a full indicator design."""
+    d = pd.DataFrame(rows, columns=["genotype", "rep", "value"])
+    genotypes, reps = sorted(d["genotype"].unique()), sorted(d["rep"].unique())
+    x = np.hstack([np.ones((len(d), 1)),
+                   (d["genotype"].to_numpy()[:, None] == np.array(genotypes)).astype(float),
+                   (d["rep"].to_numpy()[:, None] == np.array(reps)).astype(float)])
+    beta, *_ = np.linalg.lstsq(x, d["value"].to_numpy(float), rcond=None)
+    rep_mean = beta[1 + len(genotypes):].mean()
+    return {g: beta[0] + beta[1 + i] + rep_mean for i, g in enumerate(genotypes)}
+
+
+@pytest.mark.parametrize("seed", range(5))
+def test_within_location_matches_dense_least_squares(seed):
+    rng = np.random.default_rng(seed)
+    rows = []
+    for g in range(40):
+        for r in range(1, 5):
+            # Missing plots and repeated plots, but every genotype in rep 1.
+            copies = 1 + int(rng.integers(0, 3)) if r == 1 else int(rng.integers(0, 3))
+            rows += [(f"G{g:02d}", r, float(rng.normal(50 + g, 3))) for _ in range(copies)]
+    est, status = within_location_lsmeans(_cells(rows, ["genotype", "rep"]))
+    assert status == "ok"
+    expected = _dense_within(rows)
+    assert est.to_dict() == pytest.approx(expected, rel=1e-9)
+
 ACROSS = {"A": [10, 13, 19, 21], "B": [20, 22, 24, 28], "C": [27, 31, 41, 42]}
 PLACES = [("CAS", 1), ("CAS", 2), ("PLY", 1), ("PLY", 2)]
 
