@@ -5,8 +5,9 @@ from __future__ import annotations
 import os
 import tempfile
 import uuid
+import zipfile
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 #: Settings the library relies on: UTC wall-clock times, ANSI casts, adaptive
 #: execution (runtime broadcast decisions, partition coalescing, skew splits).
@@ -40,6 +41,7 @@ def build_session(master: str = "local[*]", app_name: str = "fieldtrials",
         builder = builder.config(key, value)
     spark = builder.getOrCreate()
     spark.sparkContext.setLogLevel("ERROR")
+    ship_package(spark)
     return spark
 
 
@@ -50,18 +52,45 @@ def apply_conf(spark: SparkSession) -> None:
             spark.conf.set(key, value)
         except Exception:  # static settings of a running session cannot change
             pass
+    ship_package(spark)
+
+
+_shipped: set[str] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Send this package to the session's Python workers, once per application.
+
+    Workers import the functions that run in tasks; on a cluster they only find
+    them if Spark has delivered the package."""
+    context = spark.sparkContext
+    if context.applicationId in _shipped:
+        return
+    root = os.path.dirname(os.path.abspath(__file__))
+    archive = os.path.join(tempfile.mkdtemp(prefix="fieldtrials-package-"), "fieldtrials.zip")
+    with zipfile.ZipFile(archive, "w", zipfile.ZIP_DEFLATED) as out:
+        for folder, _, files in os.walk(root):
+            for name in files:
+                if name.endswith(".py"):
+                    path = os.path.join(folder, name)
+                    out.write(path, os.path.relpath(path, os.path.dirname(root)))
+    context.addPyFile(archive)
+    _shipped.add(context.applicationId)
 
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder all executors share for stored tables and stream state.
 
-    It is the cluster's ``spark.checkpoint.dir``.  Only when the session names
-    none (a local test session) is a fresh folder made and registered.
+    It is the cluster's ``spark.checkpoint.dir``.  A local session without one
+    gets a fresh folder; on a cluster a missing setting is an error, because a
+    folder of one machine would lose what the others write.
     """
     folder = spark.conf.get("spark.checkpoint.dir", None)
     if not folder:
         folder = spark.sparkContext.getCheckpointDir()
     if not folder:
+        if not spark.sparkContext.master.startswith("local[") and spark.sparkContext.master != "local":
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         folder = tempfile.mkdtemp(prefix="fieldtrials-")
         spark.conf.set("spark.checkpoint.dir", folder)
         spark.sparkContext.setCheckpointDir(folder)
@@ -72,3 +101,12 @@ def fresh_folder(spark: SparkSession, name: str) -> str:
     """A new, unused sub-folder of the shared folder for one run of one job."""
     path = os.path.join(shared_folder(spark), f"{name}-{uuid.uuid4().hex[:12]}")
     return path
+
+
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` to a new folder of the shared folder and read it back.
+
+    Cuts the plan's lineage with a table that outlives any executor."""
+    path = fresh_folder(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

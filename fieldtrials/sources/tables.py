@@ -6,6 +6,8 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
+from fieldtrials.session import ship_package
+
 #: The raw input tables of one season, one Parquet file (or folder) each.
 INPUT_TABLES = (
     "field_book", "nir_master", "nir_scans", "twt_readings", "twt_corrections",
@@ -19,6 +21,7 @@ def table_path(data_dir: str, name: str) -> str:
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read one input table; column pruning and filters reach the Parquet scan."""
+    ship_package(spark)
     return spark.read.parquet(table_path(data_dir, name))
 
 
