@@ -26,7 +26,7 @@ URL_RULES = (("net", "/", "block"), ("example.net", "/en/", "allow"), ("example.
 CRAWL_SOURCES = ("src0",)
 MIX_WEIGHTS = {("crawl",): 0.3, ("curated",): 0.7, ("crawl", "en"): 0.6, ("crawl", "de"): 0.15, ("crawl", "fr"): 0.15,
                ("crawl", "es"): 0.1}
-MIX_EPOCHS = 4
+MIX_EPOCHS = 2
 
 END_OF_DOCUMENT = 2
 

@@ -37,7 +37,7 @@ TRAINING_ROWS = 20_000
 MODEL_WORDS = 500
 LEAST_Z = 5.0
 LEAST_TEXTS = 5
-RIDGE = 1e-4
+RIDGE = 1e-5
 COUNTERFACTUAL_PENALTY = 10.0
 
 _WORD = re.compile(r"[^\W\d_]+")
