@@ -34,6 +34,8 @@ CODEC = pa.Codec("zstd", 1)
 BLOCK_BYTES = 1 << 15
 #: A shard is closed once it holds this many tokens.
 SHARD_TOKENS = 2_000_000
+#: Marks that may end a word; none of them starts a contraction.
+MARKS = b".,;:!?()*#$%&|"
 #: Words whose ids a worker remembers.
 REMEMBERED_WORDS = 1_000_000
 
@@ -44,6 +46,7 @@ DOCUMENTS = "doc_id long, start long, n_tokens long, ids_crc32 long"
 def shard_bytes(doc_ids: list[int | None], lengths: list[int], tokens: np.ndarray) -> Iterator[bytes]:
     """The parts of a shard file for documents of ``lengths`` tokens each."""
     levels = max(1, int(tokens.max()).bit_length()) if len(tokens) else 1
+    tokens = tokens.astype(np.uint16 if levels <= 16 else np.uint32)
     parts: list[bytes] = []
 
     def add(raw: bytes) -> list[int]:
@@ -55,12 +58,12 @@ def shard_bytes(doc_ids: list[int | None], lengths: list[int], tokens: np.ndarra
               "doc_ids": add(np.array([d or 0 for d in doc_ids], dtype="<i8").tobytes()), "known": add(known.tobytes()),
               "lengths": add(np.array(lengths, dtype="<i8").tobytes())}
     for level in range(levels - 1, -1, -1):
-        ones = (tokens >> level & 1).astype(bool)
+        ones = (tokens & tokens.dtype.type(1 << level)) != 0
         raw = np.packbits(ones)
         blocks = [raw[i:i + BLOCK_BYTES] for i in range(0, len(raw), BLOCK_BYTES)]
         header["planes"].append({"zeros": int(len(tokens) - ones.sum()), "blocks": [add(b.tobytes()) for b in blocks],
                                  "ones": [int(np.bitwise_count(b).sum()) for b in blocks]})
-        tokens = np.concatenate([tokens[~ones], tokens[ones]])
+        tokens = np.concatenate([tokens[np.flatnonzero(~ones)], tokens[np.flatnonzero(ones)]])
     text = json.dumps(header).encode()
     yield MAGIC + len(text).to_bytes(8, "little") + text
     yield from parts
@@ -147,36 +150,68 @@ class TokenShard:
 
     def tokens(self) -> np.ndarray:
         """The whole sequence: planes are merged from the last to the first."""
-        values = np.zeros(self.n_tokens, dtype=np.uint32)
+        number = np.uint16 if self.levels <= 16 else np.uint32
+        values = np.zeros(self.n_tokens, dtype=number)
         for plane in range(self.levels - 1, -1, -1):
             raw = b"".join(self._part(b) for b in self._blocks[plane])
             ones = np.unpackbits(np.frombuffer(raw, np.uint8), count=self.n_tokens).astype(bool)
             merged = np.empty_like(values)
-            merged[~ones] = values[:self._zeros[plane]]
-            merged[ones] = values[self._zeros[plane]:] | np.uint32(1 << (self.levels - 1 - plane))
+            merged[np.flatnonzero(~ones)] = values[:self._zeros[plane]]
+            merged[np.flatnonzero(ones)] = values[self._zeros[plane]:] | number(1 << (self.levels - 1 - plane))
             values = merged
         return values
 
 
 class WordEncoder:
-    """Ids of whole texts from a tokenizer that never joins words over white space.
+    """Ids of whole texts from a tokenizer that lower-cases, never joins words over
+    white space and separates letters from the marks that follow them.
 
-    Each distinct word is encoded once and remembered."""
+    Each distinct word is encoded once and remembered, and so are the letters
+    and the marks of words like ``Text,``."""
 
     def __init__(self, path: str):
         from tokenizers import Tokenizer
 
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        self.tokenizer, self.known = Tokenizer.from_file(path), {}
+        self.tokenizer, self.known, self.parts = Tokenizer.from_file(path), {}, {b"": b""}
+        vocabulary = self.tokenizer.get_vocab()
+        self.ends_word = np.zeros(max(vocabulary.values()) + 1, dtype=bool)
+        self.ends_word[[i for token, i in vocabulary.items() if token.endswith("</w>")]] = True
+
+    def _encode(self, words: list[bytes]) -> None:
+        """Remember the ids of parts of words, each of letters or marks only.
+
+        They are encoded in one call and told apart by their last tokens."""
+        ids = np.array(self.tokenizer.encode_batch_fast(
+            [[w.decode() for w in words]], is_pretokenized=True, add_special_tokens=False)[0].ids, dtype="<u4")
+        cuts = [0, *(4 * np.flatnonzero(self.ends_word[ids]) + 4).tolist()]
+        if len(cuts) != len(words) + 1:
+            raise ValueError("the tokenizer does not mark the ends of words")
+        raw = ids.tobytes()
+        self.parts.update((w, raw[start:end]) for w, start, end in zip(words, cuts, cuts[1:]))
 
     def __call__(self, text: str | None) -> bytes:
         """The ids as little-endian unsigned 32-bit numbers."""
-        words = (text or "").encode("utf-8", "replace").split()
-        if new := list(set(words).difference(self.known)):
-            if len(self.known) > REMEMBERED_WORDS:
-                self.known, new = {}, list(set(words))
-            coded = self.tokenizer.encode_batch_fast([w.decode() for w in new], add_special_tokens=False)
-            self.known.update((w, np.array(c.ids, dtype="<u4").tobytes()) for w, c in zip(new, coded))
+        raw = (text or "").encode("utf-8", "replace")
+        # The tokenizer tells cases apart in special tokens only, which hold "<|".
+        words = (raw if b"<|" in raw else raw.lower()).split()
+        if len(self.known) > REMEMBERED_WORDS:
+            self.known = {}
+        if len(self.parts) > REMEMBERED_WORDS:
+            self.parts = {b"": b""}
+        if new := set(words).difference(self.known):
+            cut, others = {}, []
+            for word in new:
+                letters = word.rstrip(MARKS)
+                if not letters or letters.decode().lower().isalpha():
+                    cut[word] = letters, word[len(letters):]
+                else:
+                    others.append(word)
+            if needed := set().union(*cut.values()).difference(self.parts):
+                self._encode(list(needed))
+            self.known.update((word, self.parts[letters] + self.parts[marks]) for word, (letters, marks) in cut.items())
+            coded = self.tokenizer.encode_batch_fast([w.decode() for w in others], add_special_tokens=False)
+            self.known.update((word, np.array(c.ids, dtype="<u4").tobytes()) for word, c in zip(others, coded))
         return b"".join(map(self.known.__getitem__, words))
 
 

@@ -37,7 +37,7 @@ def test_words_encode_like_the_whole_text(tokenizer_path):
     whole = Tokenizer.from_file(tokenizer_path)
     encode = ts.WordEncoder(tokenizer_path)
     for text in ["", None, "Hello, World!  It's 12.5% off now\x1cthen", "á ́b é ÀÉ İstanbul ΣΑΣ",
-                 "x<|endoftext|>y <|startoftext|>", "don't stop'll 'S\t\n\x0bend", "\U0001f600 emoji🙂🙂 漢字かな ยาว"]:
+                 "x<|endoftext|>y <|startoftext|>", "don't stop'll 'S\t\n\x0bend", "Über, über. É…. É.. x5. 5. (a) A)) ß!? ... ǅ, e\u0301. e\u0301x ª. Ⅷ. ﬁ;", "\U0001f600 emoji🙂🙂 漢字かな ยาว"]:
         want = whole.encode(text or "", add_special_tokens=False).ids
         assert np.frombuffer(encode(text), "<u4").tolist() == want
 
