@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from typing import Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # An NIR sample number inside a free-form scan ID, matched ignoring case.
@@ -55,6 +57,18 @@ def replace_first(c, text: str, replacement: str) -> Column:
     return F.when(pos > 0, F.overlay(col, F.lit(replacement), pos, F.lit(len(text)))).otherwise(col)
 
 
+def fix_names_in_trials(df: DataFrame, fixes: Sequence[tuple[str, str, str]], column: str = "genotype",
+                        trial: str = "test") -> DataFrame:
+    """``df`` with name fixes that hold in certain trials only.
+
+    Each fix is (start of the trials' names, text, replacement) and replaces the
+    first occurrence, working on the result of the fixes before it."""
+    fixed = F.col(column)
+    for trials, text, replacement in fixes:
+        fixed = F.when(F.col(trial).startswith(trials), replace_first(fixed, text, replacement)).otherwise(fixed)
+    return df.withColumn(column, fixed)
+
+
 def null_tokens(c, tokens=NULL_TOKENS) -> Column:
     """A cell exactly equal to one of ``tokens`` becomes NULL."""
     col = _col(c)

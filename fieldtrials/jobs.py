@@ -13,7 +13,9 @@ import warnings
 
 from pyspark.sql import DataFrame, SparkSession
 
+from fieldtrials.functions.text import fix_names_in_trials
 from fieldtrials.plans import cleaning, exports, lsmeans, merging, protocol, quality, reports
+from fieldtrials.session import fresh_folder, stored
 from fieldtrials.sources.tables import SeasonTables
 
 CURRENT_SEASON = (2021,)
@@ -66,13 +68,25 @@ def _observations_multiyear(t: SeasonTables) -> DataFrame:
 # ---------------------------------------------------------------- cleaning
 
 def clean_field_books(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Typed plot table from the stacked field books."""
-    return _plots(SeasonTables(spark, data_dir))
+    """Typed plot table from the stacked field books, stored."""
+    return stored(_plots(SeasonTables(spark, data_dir)), "field_books")
+
+
+#: Genotype name fixes that hold in some trials only: the start of the trials'
+#: names, the text and its replacement.
+TRIAL_NAME_FIXES = (("ALT ", "KR", "QX"), ("ALT ", "BV14", "QX19"))
+
+
+def fix_names_by_trial(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Genotype names as typed and with the fixes of their trial."""
+    plots = _plots(SeasonTables(spark, data_dir))
+    return fix_names_in_trials(plots.withColumn("genotype_typed", plots["genotype"]), TRIAL_NAME_FIXES).select(
+        "id", "test", "loc", "year", "rep", "plot", "genotype_typed", "genotype")
 
 
 def clean_nir_scans(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Latest valid NIR scan per sample number, with its plot."""
-    return _nir(SeasonTables(spark, data_dir))
+    """Latest valid NIR scan per sample number, with its plot, stored."""
+    return stored(_nir(SeasonTables(spark, data_dir)), "nir_scans")
 
 
 def clean_test_weight(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -86,13 +100,14 @@ def clean_test_weight(spark: SparkSession, data_dir: str) -> DataFrame:
     if skipped:
         warnings.warn("skipping test-weight files of an unsupported type: "
                       + ", ".join(sorted(skipped)))
-    return _twt(t)
+    return stored(_twt(t), "test_weight")
 
 
 def clean_protocols(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Tidy lead-sheet trait table (the techniques table is the second result
-    of :func:`fieldtrials.plans.protocol.clean_protocols`)."""
-    return _protocols(SeasonTables(spark, data_dir))[0]
+    """Tidy lead-sheet trait table; it and the plot-techniques table are stored."""
+    traits, techniques = _protocols(SeasonTables(spark, data_dir))
+    stored(techniques, "protocol_techniques")
+    return stored(traits, "protocol_traits")
 
 
 def clean_prior_season(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -137,7 +152,8 @@ def nir_master_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def unparsed_twt_readings(spark: SparkSession, data_dir: str) -> DataFrame:
-    return cleaning.unparsed_twt_readings(SeasonTables(spark, data_dir).twt_readings)
+    """Quarantine of unusable test-weight readings, stored."""
+    return stored(cleaning.unparsed_twt_readings(SeasonTables(spark, data_dir).twt_readings), "unparsed_readings")
 
 
 # ---------------------------------------------------------------- merging
@@ -148,8 +164,10 @@ def matched_twt_readings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def unmatched_twt_readings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Readings without a plot, written as CSV for correction by hand."""
     t = SeasonTables(spark, data_dir)
-    return merging.unmatched_twt_readings(_twt(t), _plots(t))
+    unmatched = merging.unmatched_twt_readings(_twt(t), _plots(t))
+    return exports.csv_copy(stored(unmatched, "unmatched_readings"), fresh_folder(spark, "unmatched_readings_csv"))
 
 
 def apply_twt_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -159,8 +177,8 @@ def apply_twt_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def merge_plot_data(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Plots merged with their NIR and corrected test-weight readings."""
-    return _merged(SeasonTables(spark, data_dir))
+    """Plots merged with their NIR and corrected test-weight readings, stored."""
+    return stored(_merged(SeasonTables(spark, data_dir)), "merged_plots")
 
 
 def measurement_plan(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -319,7 +337,7 @@ def trait_quantiles_approx(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def unmatched_nir_scans(spark: SparkSession, data_dir: str) -> DataFrame:
     t = SeasonTables(spark, data_dir)
-    return quality.unmatched_nir_scans(t.nir_scans, t.nir_master)
+    return stored(quality.unmatched_nir_scans(t.nir_scans, t.nir_master), "unmatched_scans")
 
 
 def duplicate_plot_readings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -396,8 +414,6 @@ def export_lsmeans_workbooks_multiyear(spark: SparkSession, data_dir: str,
 def write_result_table(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Store the merged plot table as Parquet and CSV; return the Parquet
     copy read back with the declared schema."""
-    from fieldtrials.session import fresh_folder
-
     folder = out_dir or fresh_folder(spark, "result_table")
     parquet_copy, _ = exports.write_result_table(spark, _merged(SeasonTables(spark, data_dir)), folder)
     return parquet_copy

@@ -579,6 +579,8 @@ def reml_lsmeans(cells: pd.DataFrame, random_terms: Sequence[Sequence[str]],
         residual_name = ":".join(saturated[0][0])
     else:
         residual_name = "residual"
+    names = [set(c[0]) for c in coded]
+    crossed = any(not (a & b) for a in names for b in names)
     if not coded or len(data) <= n_g:
         # One cell per genotype (or no random term left): the generalised
         # least-squares genotype effects are the cell means whatever the
@@ -592,11 +594,11 @@ def reml_lsmeans(cells: pd.DataFrame, random_terms: Sequence[Sequence[str]],
     x = _indicator(g_codes, n_g)
     z = np.hstack(blocks)
     with np.errstate(over="ignore", invalid="ignore", divide="ignore"):
-        return _fit_reml(g_labels, n, total, ss, x, z, term_index, random_terms, residual_name)
+        return _fit_reml(g_labels, n, total, ss, x, z, term_index, random_terms, residual_name, crossed)
 
 
 def _fit_reml(g_labels, n, total, ss, x, z, term_index, random_terms,
-              residual_name: str = "residual") -> RemlResult:
+              residual_name: str = "residual", crossed: bool = False) -> RemlResult:
     problem = _RemlProblem(n, total, ss, x, z, np.array(term_index))
     k = len(random_terms)
 
@@ -609,7 +611,10 @@ def _fit_reml(g_labels, n, total, ss, x, z, term_index, random_terms,
             return np.inf, np.zeros(k)
 
     best_x, best_f, converged = None, np.inf, False
-    for start in (np.ones(k),):
+    # The likelihood of crossed terms can have several optima: besides even
+    # variances, start with each term's variance above the others'.
+    starts = [np.ones(k)] + [np.where(np.arange(k) == i, 3.0, 0.2) for i in range(k if crossed else 0)]
+    for start in starts:
         x, f, conv = _bfgs(fg, start)
         if not conv:
             x2, f2, conv = _nelder_mead(problem.deviance, np.abs(x) + 0.05)

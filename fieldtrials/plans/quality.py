@@ -188,10 +188,10 @@ def site_coverage_audit(clean_plots: DataFrame, clean_twt: DataFrame, sdwt_reps:
     reading or a gap.
 
     ``sdwt_reps`` is (test, reps_to_measure) of the seed-weight rows exactly
-    as the lead sheets list them; a plot is expected once per lead-sheet row
-    covering its rep, so a repeated lead-sheet row repeats the plot.
+    as the lead sheets list them; a plot is expected if any row of its trial
+    covers its rep, however many do.
     """
-    reps = sdwt_reps.select(F.col("test").alias("__t"), F.col("reps_to_measure").alias("__r"))
+    reps = sdwt_reps.groupBy(F.col("test").alias("__t")).agg(F.max("reps_to_measure").alias("__r"))
     covered = (F.col("test") == F.col("__t")) & (F.col("rep") <= F.col("__r"))
     plots = clean_plots.withColumn("loc", F.upper("loc")).where(F.col("loc") == site)
     for prefix in exclude_prefixes:

@@ -3,9 +3,10 @@
 WITH reps AS (
     SELECT regexp_replace(regexp_replace(substr(trim(test_name, E' \t\n\r\x0B\f'), 6), '^(.+) ([0-9]+)E-([0-9]+)$', '\1 \2 Early-\3'),
                           '^(.+) ([0-9]+)L-([0-9]+)$', '\1 \2 Late-\3') AS test,
-           reps_to_measure
+           max(reps_to_measure) AS reps_to_measure
     FROM protocol_traits
     WHERE trim(trait, E' \t\n\r\x0B\f') = 'sdwt' AND substr(trim(test_name, E' \t\n\r\x0B\f'), 1, 5) = '2021 '
+    GROUP BY 1
 ), expected AS (
     SELECT p.genotype, upper(p.loc) AS loc, p.test, p.year, p.rep
     FROM clean_field_books p JOIN reps r ON p.test = r.test AND p.rep <= r.reps_to_measure

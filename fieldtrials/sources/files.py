@@ -4,9 +4,14 @@ CSV files whose columns come in different orders, and mixed-format folders.
 
 from __future__ import annotations
 
+import csv
 import os
+import re
 import warnings
+from collections import Counter, defaultdict
+from functools import reduce
 from typing import Sequence
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,7 +20,7 @@ from pyspark.sql.types import (
 )
 
 from fieldtrials.functions.numbers import parse_decimal, parse_whole, trim_space
-from fieldtrials.sources.workbooks import local_path, read_workbook_sheets
+from fieldtrials.sources.workbooks import read_workbook_sheets
 
 #: Timestamps in exported CSV files: ISO text with microseconds.
 CSV_TIME_FORMAT = "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]"
@@ -53,46 +58,74 @@ def read_csv_exports(spark: SparkSession, path: str, schema: StructType,
     return raw.select(*cols)
 
 
+def clean_name(header: str) -> str:
+    """A header in lower case, ``%`` spelled out, other marks as single ``_``."""
+    return re.sub(r"[\W_]+", "_", header.lower().replace("%", " percent ")).strip("_")
+
+
+def clean_names(headers: Sequence[str]) -> list[str]:
+    """Clean names of a file's headers; a name's second use ends in ``_2``."""
+    seen, out = Counter(), []
+    for name in map(clean_name, headers):
+        seen[name] += 1
+        out.append(name if seen[name] == 1 else f"{name}_{seen[name]}")
+    return out
+
+
+def _headers(spark: SparkSession, folder: str, glob: str | None) -> dict[str, list[str]]:
+    """The files under ``folder`` by their first line."""
+    reader = spark.read.option("recursiveFileLookup", "true")
+    lines = (reader.option("pathGlobFilter", glob) if glob else reader).text(folder)
+    first = (lines.select("value", F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_block_start").alias("start"),
+                          F.monotonically_increasing_id().alias("line"))
+             .where("start = 0").groupBy("file").agg(F.min_by("value", "line").alias("header")))
+    files = defaultdict(list)
+    for row in first.collect():
+        files[row["header"]].append(unquote(row["file"]))
+    return files
+
+
 def stack_csv_by_name(spark: SparkSession, folder: str, schema: StructType,
                       file_column: str | None = "source_file", glob: str | None = None,
                       time_format: str = CSV_TIME_FORMAT) -> DataFrame:
     """Stack a folder of CSV files by column name, whatever each file's order.
 
-    One scan reads every file without a header; each file's header row is
-    recognised as the row holding exactly the schema's column names, and
-    the file's positions of the names are joined back to its data rows (a
-    table of one row per file).  Values are then taken by name and typed.
-    ``file_column`` receives the file's path relative to ``folder``.
+    Names are compared in their clean form (:func:`clean_names`).  Files with
+    the same header are read in one scan, so nothing is joined or shuffled.
+    Columns that a file lacks are NULL and unknown ones are left out; a file
+    without any known column is an error that names it.  ``file_column``
+    receives the file's path relative to ``folder``.
     """
-    names = [f.name for f in schema.fields]
-    width = len(names)
-    positional = StructType([StructField(f"_c{i}", StringType(), True) for i in range(width)])
-    reader = (spark.read.schema(positional).option("header", "false").option("escape", '"')
-              .option("nullValue", "\u0000")
-              .option("multiLine", "true").option("recursiveFileLookup", "true"))
-    if glob:
-        reader = reader.option("pathGlobFilter", glob)
-    raw = reader.csv(folder).select("*", F.col("_metadata.file_path").alias("__file"))
-    cells = F.array(*[F.col(f"_c{i}") for i in range(width)])
-    wanted = F.array_sort(F.array(*[F.lit(n) for n in names]))
-    is_header = F.coalesce(F.array_sort(cells) == wanted, F.lit(False))
-    headers = raw.where(is_header).select("__file", cells.alias("__header")).dropDuplicates(["__file"])
-    data = raw.where(~is_header).join(headers, "__file", "inner")
-    cols = []
-    for f in schema.fields:
-        text = F.element_at(cells, F.array_position(F.col("__header"), f.name).cast("int"))
-        if isinstance(f.dataType, TimestampNTZType):
-            value = F.to_timestamp_ntz(text, F.lit(time_format))
-        elif isinstance(f.dataType, StringType):
-            value = text
-        else:
-            value = text.try_cast(f.dataType)
-        cols.append(value.alias(f.name))
-    if file_column:
-        rel = F.url_decode(F.regexp_replace(F.col("__file"), "^file:(///|/)?", "/"))
-        cols.append(F.regexp_replace(rel, "^" + _regex_quote(os.path.abspath(local_path(folder))) + "/", "")
-                    .alias(file_column))
-    return data.select(*cols)
+    wanted = {clean_name(f.name): f for f in schema.fields}
+    frames, unusable = [], []
+    for header, paths in sorted(_headers(spark, folder, glob).items()):
+        names = clean_names(next(csv.reader([header.lstrip("\ufeff")]), []))
+        if not set(names) & set(wanted):
+            unusable += paths
+            continue
+        positional = StructType([StructField(f"_c{i}", StringType(), True) for i in range(len(names))])
+        raw = (spark.read.schema(positional).option("header", "true").option("enforceSchema", "true")
+               .option("escape", '"').option("nullValue", "\u0000").option("multiLine", "true")
+               .csv([re.sub(r"([\\{}\[\]*?])", r"\\\1", p) for p in paths]))
+        cols = []
+        for name, f in wanted.items():
+            text = F.col(f"_c{names.index(name)}") if name in names else F.lit(None).cast("string")
+            if isinstance(f.dataType, TimestampNTZType):
+                value = F.to_timestamp_ntz(text, F.lit(time_format))
+            else:
+                value = text if isinstance(f.dataType, StringType) else text.try_cast(f.dataType)
+            cols.append(value.alias(f.name))
+        if file_column:
+            path = F.regexp_replace(F.url_decode(F.regexp_replace("_metadata.file_path", r"\+", "%2B")), "^[a-z0-9]+:(//[^/]*)?", "")
+            root = re.sub("^[a-z0-9]+:(//[^/]*)?", "", folder if ":" in folder else os.path.abspath(folder)).rstrip("/")
+            cols.append(F.regexp_replace(path, "^" + _regex_quote(root) + "/", "").alias(file_column))
+        frames.append(raw.select(*cols))
+    if unusable:
+        raise ValueError("files without a known column: " + ", ".join(sorted(unusable)))
+    if not frames:
+        fields = schema.fields + ([StructField(file_column, StringType(), True)] if file_column else [])
+        return spark.createDataFrame([], StructType(fields))
+    return reduce(DataFrame.union, frames)
 
 
 def _regex_quote(text: str) -> str:
