@@ -610,19 +610,15 @@ def _fit_reml(g_labels, n, total, ss, x, z, term_index, random_terms,
         except np.linalg.LinAlgError:
             return np.inf, np.zeros(k)
 
-    best_x, best_f, converged = None, np.inf, False
     # The likelihood of crossed terms can have several optima: besides even
     # variances, start with each term's variance above the others'.
     starts = [np.ones(k)] + [np.where(np.arange(k) == i, 3.0, 0.2) for i in range(k if crossed else 0)]
-    for start in starts:
-        x, f, conv = _bfgs(fg, start)
-        if not conv:
-            x2, f2, conv = _nelder_mead(problem.deviance, np.abs(x) + 0.05)
-            if f2 < f:
-                x, f = x2, f2
-        x, f = _boundary_search(problem, fg, np.abs(x), f)
+    best_x, best_f, converged = min((_bfgs(fg, start) for start in starts), key=lambda fit: fit[1])
+    if not converged:
+        x, f, conv = _nelder_mead(problem.deviance, np.abs(best_x) + 0.05)
         if f < best_f:
             best_x, best_f, converged = x, f, conv
+    best_x, best_f = _boundary_search(problem, fg, np.abs(best_x), best_f)
     beta, _, _ = problem.solve(best_x)
     sigma2 = problem.sigma2(best_x)
     variances = {":".join(t): float(sigma2 * best_x[i] ** 2) for i, t in enumerate(random_terms)}
