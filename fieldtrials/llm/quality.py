@@ -17,10 +17,11 @@ from __future__ import annotations
 from collections import Counter
 from itertools import combinations_with_replacement
 from statistics import NormalDist
+from typing import Callable, Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fieldtrials.session import stored
@@ -102,52 +103,68 @@ def _by_source(df: DataFrame, table: DataFrame) -> DataFrame:
                    "left").drop("t_lang", "t_source")
 
 
-def _distance() -> "F.Column":
+def _products(x: Column) -> Column:
+    """Products of all pairs of elements, in the order of ``PAIRS``."""
+    return F.flatten(F.transform(x, lambda a, i: F.transform(F.slice(x, i + 1, len(FEATURES)), lambda b: a * b)))
+
+
+def _distance() -> Column:
     """Squared Mahalanobis distance of ``x`` from ``centre`` under ``precision``."""
-    return sum((F.col("precision")[k] * (1 if i == j else 2) * (F.col("x")[i] - F.col("centre")[i])
-                * (F.col("x")[j] - F.col("centre")[j]) for k, (i, j) in enumerate(PAIRS)), F.lit(0.0))
+    away = F.zip_with("x", "centre", lambda a, b: a - b)
+    return F.aggregate(F.zip_with(_products(away), "precision", lambda a, b: a * b), F.lit(0.0), lambda total, v: total + v)
+
+
+def _per_element(rows: DataFrame, vector: Column, summary: Callable[[str], Column], name: str) -> DataFrame:
+    """One array per ``group``: ``summary`` of each element of ``vector``."""
+    single = rows.select("group", F.posexplode(vector).alias("place", "value")).groupBy("group", "place").agg(summary("value").alias("value"))
+    return single.groupBy("group").agg(F.transform(F.array_sort(F.collect_list(F.struct("place", "value"))),
+                                                   lambda e: e["value"]).alias(name))
+
+
+def _median(column: str | Column) -> Column:
+    return F.percentile_approx(column, 0.5)
 
 
-def _precisions(batches):
-    """Inverse covariances, with the harmless spread added first."""
+def _precisions(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Centres and inverse covariances from ``moments``: the means of the
+    elements, then of their products.  The harmless spread is added first, and
+    elements off the diagonal count twice."""
+    d, (i, j) = len(FEATURES), np.array(PAIRS).T
     floor = np.diag([spread**2 for _, spread in FEATURES])
-    i, j = np.array(PAIRS).T
     for batch in batches:
-        cov = np.zeros((len(batch), len(FEATURES), len(FEATURES)))
-        cov[:, i, j] = cov[:, j, i] = np.array(batch["covariance"].tolist()).reshape(len(batch), len(PAIRS))
-        inverse = np.linalg.inv(np.nan_to_num(cov) + floor) if len(batch) else cov
-        yield batch[["group", "centre"]].assign(precision=list(inverse[:, i, j]))
+        moments = np.array(batch["moments"].tolist(), dtype=float).reshape(len(batch), d + len(PAIRS))
+        centre, cov = moments[:, :d], np.zeros((len(batch), d, d))
+        cov[:, i, j] = cov[:, j, i] = moments[:, d:] - centre[:, i] * centre[:, j]
+        inverse = np.linalg.inv(cov + floor) * (2 - np.eye(d)) if len(batch) else cov
+        yield pd.DataFrame({"group": batch["group"], "centre": list(centre), "precision": list(inverse[:, i, j])})
 
 
 def outlier_estimates(stats: DataFrame) -> DataFrame:
     """Centre, precision and scale of each (``lang``, ``source``).
 
     ``stats`` has ``lang``, ``source``, ``counts`` and ``base_failed`` and should be a
-    stored table, as it is read once a step.  Only documents that pass the base
-    rules take part; the first half is the one closest to the medians.
+    stored table.  Only documents that pass the base rules take part; the first
+    half is the one closest to the medians, each element on its own scale.
     """
     groups = stored(_source_groups(stats), "quality-groups")
     vector = F.expr("array(" + ", ".join(e for e, _ in FEATURES) + ")")
-    rows = (_by_source(stats.where("NOT base_failed").select("lang", "source", "counts.*"), groups)
-            .select("group", vector.alias("x")))
-    shape = "group string, centre array<double>, precision array<double>"
-    diagonal = [F.pow(1.4826 * F.expr(f"percentile_approx(abs(x[{i}] - centre[{i}]), 0.5)"), 2) if i == j else F.lit(0.0)
-                for i, j in PAIRS]
-    medians = rows.groupBy("group").agg(F.array(*[F.percentile_approx(F.col("x")[i], 0.5)
-                                                  for i in range(len(FEATURES))]).alias("centre"))
-    estimate = stored(rows.join(medians, "group").groupBy("group").agg(
-        F.first("centre").alias("centre"), F.array(*diagonal).alias("covariance")).mapInPandas(_precisions, shape),
-        "quality-estimates")
+    rows = stored(_by_source(stats.where("NOT base_failed").select("lang", "source", "counts.*"), groups)
+                  .select("group", vector.alias("x")), "quality-vectors")
+    medians = _per_element(rows, F.col("x"), _median, "centre")
+    spreads = _per_element(rows.join(medians, "group"), F.zip_with("x", "centre", lambda a, b: F.abs(a - b)), _median, "spread")
+    floor = F.array(*[F.lit(spread) for _, spread in FEATURES])
+    weights = F.zip_with("spread", floor, lambda a, b: 1 / (F.pow(1.4826 * a, F.lit(2.0)) + b * b))
+    diagonal = F.array(*[weights[i] if i == j else F.lit(0.0) for i, j in PAIRS])
+    estimate = stored(medians.join(spreads, "group").select("group", "centre", diagonal.alias("precision")), "quality-estimates")
     for _ in range(CONCENTRATION_STEPS):
         placed = rows.join(estimate, "group").select("group", "x", _distance().alias("distance"))
-        middle = placed.groupBy("group").agg(F.percentile_approx("distance", 0.5).alias("middle"))
+        middle = placed.groupBy("group").agg(_median("distance").alias("middle"))
         closer = placed.join(middle, "group").where("distance <= middle")
-        estimate = stored(closer.groupBy("group").agg(
-            F.array(*[F.avg(F.col("x")[i]) for i in range(len(FEATURES))]).alias("centre"),
-            F.array(*[F.covar_pop(F.col("x")[i], F.col("x")[j]) for i, j in PAIRS]).alias("covariance"))
-            .mapInPandas(_precisions, shape), "quality-estimates")
-    scale = rows.join(estimate, "group").groupBy("group").agg(
-        F.greatest(F.lit(1.0), F.percentile_approx(_distance(), 0.5) / _chi_square(0.5, len(FEATURES))).alias("scale"))
+        moments = _per_element(closer, F.concat("x", _products(F.col("x"))), F.avg, "moments")
+        estimate = stored(moments.mapInPandas(_precisions, "group string, centre array<double>, precision array<double>"),
+                          "quality-estimates")
+    scale = (rows.join(estimate, "group").select("group", _distance().alias("distance")).groupBy("group")
+             .agg(F.greatest(F.lit(1.0), _median("distance") / _chi_square(0.5, len(FEATURES))).alias("scale")))
     return stored(groups.join(estimate, "group").join(scale, "group").drop("group"), "quality-estimates")
 
 
