@@ -33,7 +33,7 @@ def leaf_budgets(leaves: DataFrame, levels: list[str], weights: dict[tuple[str,
     tokens, and a node of weight 0 gets nothing.
     """
     spark = leaves.sparkSession
-    parents = spark.createDataFrame([(float(budget),)], "budget double")
+    parents = None
     for depth in range(1, len(levels) + 1):
         path, above = levels[:depth], levels[:depth - 1]
         stated = [(*p, float(w)) for p, w in weights.items() if len(p) == depth]
@@ -41,7 +41,7 @@ def leaf_budgets(leaves: DataFrame, levels: list[str], weights: dict[tuple[str,
         nodes = (leaves.groupBy(*path).agg(F.sum("tokens").cast("double").alias("tokens")).join(stated, path, "left")
                  .withColumn("weight", F.coalesce("weight", F.col("tokens") / F.sum("tokens").over(Window.partitionBy(*above))))
                  .where("tokens > 0 AND weight > 0").withColumn("most", F.col("tokens") * max_epochs))
-        nodes = nodes.join(parents, above) if above else nodes.crossJoin(parents)
+        nodes = nodes.join(parents, above) if above else nodes.withColumn("budget", F.lit(float(budget)))
         # Children fill up in the order of what they can take per weight.
         order = Window.partitionBy(*above).orderBy(F.col("most") / F.col("weight"), path[-1])
         earlier = order.rowsBetween(Window.unboundedPreceding, -1)
