@@ -13,6 +13,8 @@ are solved side by side, and no conversation has to fit in one task.
 
 from __future__ import annotations
 
+from functools import lru_cache
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -101,6 +103,23 @@ def repairs(roles: list[str | None], entry: int, end: int) -> list[tuple[int, bo
     return out[::-1]
 
 
+@lru_cache(maxsize=4096)
+def _known_costs(roles: tuple[str | None, ...]) -> list[float]:
+    """``run_costs`` as a flat list; short runs of roles come again and again."""
+    return run_costs(list(roles)).ravel().tolist()
+
+
+@lru_cache(maxsize=4096)
+def _known_repairs(roles: tuple[str | None, ...], entry: int, end: int) -> list[tuple[int, bool, int | None]]:
+    return repairs(list(roles), entry, end)
+
+
+def _in_order(rows: pd.DataFrame) -> pd.DataFrame:
+    if rows["turn"].is_monotonic_increasing and rows["turn"].is_unique:
+        return rows
+    return rows.sort_values(["turn", "role", "text"], na_position="first", kind="stable")
+
+
 def _turn(role: int) -> str:
     return f"{OPEN}{ROLES[role]}\n"
 
@@ -119,11 +138,10 @@ def repair_conversations(turns: DataFrame) -> DataFrame:
     turns = turns.select("conv_id", "turn", "role", "text", F.floor(F.col("turn") / BLOCK_TURNS).alias("block"))
     n = int(turns.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     id_type = turns.schema["conv_id"].dataType.simpleString()
-    roles = lambda rows: [known_role(r) for r in rows["role"]]
-    in_order = lambda rows: rows.sort_values(["turn", "role", "text"], na_position="first", kind="stable")
+    roles = lambda rows: tuple(known_role(r) for r in rows["role"])
 
     costs = map_groups(turns.select("conv_id", "block", "turn", "role", F.lit("").alias("text")), ["conv_id", "block"],
-                       lambda key, rows: [(key["conv_id"], key["block"], run_costs(roles(in_order(rows))).ravel().tolist())],
+                       lambda key, rows: [(key["conv_id"], key["block"], _known_costs(roles(_in_order(rows))))],
                        StructType.fromDDL(f"conv_id {id_type}, block long, costs array<double>"), n)
 
     def states(key: dict, rows: pd.DataFrame) -> list[tuple]:
@@ -136,9 +154,9 @@ def repair_conversations(turns: DataFrame) -> DataFrame:
         f"plan_id {id_type}, plan_block long, entry int, exit int, last boolean"), n), "conversation-blocks")
 
     def render(key: dict, rows: pd.DataFrame) -> list[tuple]:
-        rows, out = in_order(rows), []
+        rows, out = _in_order(rows), []
         entry, end, last = int(rows["entry"].iloc[0]), int(rows["exit"].iloc[0]), bool(rows["last"].iloc[0])
-        for i, (turn, text, (role, merged, new)) in enumerate(zip(rows["turn"], rows["text"], repairs(roles(rows), entry, end))):
+        for i, (turn, text, (role, merged, new)) in enumerate(zip(rows["turn"], rows["text"], _known_repairs(roles(rows), entry, end))):
             text = (text or "").replace("<|", "< |")
             opened = "\n" if merged else (CLOSE if i or entry != START else "") + (
                 "" if new is None else _turn(new) + CLOSE) + _turn(role)
