@@ -16,6 +16,7 @@ from __future__ import annotations
 
 import json
 import os
+import struct
 import zlib
 from typing import Iterator
 
@@ -36,6 +37,11 @@ BLOCK_BYTES = 1 << 15
 SHARD_TOKENS = 2_000_000
 #: Marks that may end a word; none of them starts a contraction.
 MARKS = b".,;:!?()*#$%&|"
+#: Letters up to here have one composed form and one lower case.
+LAST_LATIN = "\u017f"
+#: Byte-level tokenizers write bytes that are no visible Latin-1 character as
+#: the letters from U+0100 on.
+BYTE_LETTERS = {byte: 256 + i for i, byte in enumerate([*range(33), *range(127, 161), 173])}
 #: Words whose ids a worker remembers.
 REMEMBERED_WORDS = 1_000_000
 
@@ -162,57 +168,44 @@ class TokenShard:
         return values
 
 
-class WordEncoder:
-    """Ids of whole texts from a tokenizer that lower-cases, never joins words over
-    white space and separates letters from the marks that follow them.
+class WordEncoder(dict):
+    """Ids of whole texts from a byte-level tokenizer that lower-cases, never joins
+    words over white space and separates letters from the marks that follow them.
 
-    Each distinct word is encoded once and remembered, and so are the letters
-    and the marks of words like ``Text,``."""
+    Each distinct word is encoded once and remembered.  Latin words and marks go
+    straight to the tokenizer's merge rules, in the letters that stand for
+    their bytes; all other words take the tokenizer's whole way.
+    """
 
     def __init__(self, path: str):
         from tokenizers import Tokenizer
 
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        self.tokenizer, self.known, self.parts = Tokenizer.from_file(path), {}, {b"": b""}
-        vocabulary = self.tokenizer.get_vocab()
-        self.ends_word = np.zeros(max(vocabulary.values()) + 1, dtype=bool)
-        self.ends_word[[i for token, i in vocabulary.items() if token.endswith("</w>")]] = True
-
-    def _encode(self, words: list[bytes]) -> None:
-        """Remember the ids of parts of words, each of letters or marks only.
-
-        They are encoded in one call and told apart by their last tokens."""
-        ids = np.array(self.tokenizer.encode_batch_fast(
-            [[w.decode() for w in words]], is_pretokenized=True, add_special_tokens=False)[0].ids, dtype="<u4")
-        cuts = [0, *(4 * np.flatnonzero(self.ends_word[ids]) + 4).tolist()]
-        if len(cuts) != len(words) + 1:
-            raise ValueError("the tokenizer does not mark the ends of words")
-        raw = ids.tobytes()
-        self.parts.update((w, raw[start:end]) for w, start, end in zip(words, cuts, cuts[1:]))
+        super().__init__()
+        self.tokenizer = Tokenizer.from_file(path)
+        self.merge = self.tokenizer.model.tokenize
+
+    def __missing__(self, word: bytes) -> bytes:
+        letters = word.rstrip(MARKS)
+        text = letters.decode().lower()
+        if letters and not (text.isalpha() and max(text) <= LAST_LATIN):
+            coded = self.tokenizer.encode(word.decode(), add_special_tokens=False).ids
+        elif letters and letters != word:
+            self[word] = ids = self[letters] + self[word[len(letters):]]
+            return ids
+        else:
+            text = text or word.decode()
+            coded = [t.id for t in self.merge(text if text.isascii() else text.encode().decode("latin-1").translate(BYTE_LETTERS))]
+        self[word] = ids = struct.pack(f"<{len(coded)}I", *coded)
+        return ids
 
     def __call__(self, text: str | None) -> bytes:
         """The ids as little-endian unsigned 32-bit numbers."""
         raw = (text or "").encode("utf-8", "replace")
+        if len(self) > REMEMBERED_WORDS:
+            self.clear()
         # The tokenizer tells cases apart in special tokens only, which hold "<|".
-        words = (raw if b"<|" in raw else raw.lower()).split()
-        if len(self.known) > REMEMBERED_WORDS:
-            self.known = {}
-        if len(self.parts) > REMEMBERED_WORDS:
-            self.parts = {b"": b""}
-        if new := set(words).difference(self.known):
-            cut, others = {}, []
-            for word in new:
-                letters = word.rstrip(MARKS)
-                if not letters or letters.decode().lower().isalpha():
-                    cut[word] = letters, word[len(letters):]
-                else:
-                    others.append(word)
-            if needed := set().union(*cut.values()).difference(self.parts):
-                self._encode(list(needed))
-            self.known.update((word, self.parts[letters] + self.parts[marks]) for word, (letters, marks) in cut.items())
-            coded = self.tokenizer.encode_batch_fast([w.decode() for w in others], add_special_tokens=False)
-            self.known.update((word, np.array(c.ids, dtype="<u4").tobytes()) for word, c in zip(others, coded))
-        return b"".join(map(self.known.__getitem__, words))
+        return b"".join(map(self.__getitem__, (raw if b"<|" in raw else raw.lower()).split()))
 
 
 _encoders: dict[str, WordEncoder] = {}
