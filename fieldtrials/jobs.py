@@ -301,7 +301,10 @@ def multi_location_trials(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def pivot_location_traits(spark: SparkSession, data_dir: str) -> DataFrame:
-    return lsmeans.pivot_location_traits(_by_location(SeasonTables(spark, data_dir)))
+    """Site LS-means in a column per site and trait; the means are stored first,
+    since the column names are read from them."""
+    means = stored(_by_location(SeasonTables(spark, data_dir)), "site-means")
+    return lsmeans.pivot_location_traits(means)
 
 
 def nest_trial_groups(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -371,8 +374,11 @@ def report_bands(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def split_report_label(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Band and heading of every column label of both reports."""
     t = SeasonTables(spark, data_dir)
-    return reports.split_report_labels(_report(t), _report_multiyear(t))
+    return reports.split_report_labels(
+        lsmeans.report_outline(_observations(t)),
+        lsmeans.report_outline(_observations_multiyear(t), lsmeans.multiyear_labels()))
 
 
 # ---------------------------------------------------------------- exports

@@ -234,6 +234,16 @@ def lsmeans_report(by_location: DataFrame, overall: DataFrame,
     return both.select("test", "genotype", "loc", "label", column.alias("column"), "lsmean")
 
 
+def report_outline(obs: DataFrame, labels: dict = TRAIT_LABELS) -> DataFrame:
+    """The report's columns without its means: one row per trial and column.
+
+    Every group of observations has a column, fitted or not, so no model runs."""
+    groups = obs.select("test", "loc", "trait").distinct().select(
+        "*", F.lit(None).cast("string").alias("genotype"), F.lit(None).cast("double").alias("lsmean"))
+    across = groups.join(multi_location_trials(groups), "test", "left_semi").dropDuplicates(["test", "trait"])
+    return lsmeans_report(groups, across, labels)
+
+
 def multiyear_labels() -> dict:
     return MULTIYEAR_TRAIT_LABELS
 
