@@ -49,6 +49,19 @@ def test_blocks_give_the_cheapest_repair():
         assert cost + cr.INSERT_COST * len(cr.ENDINGS[state]) == pytest.approx(plain_cost(roles))
 
 
+def test_cuts_do_not_change_the_repair():
+    rng = random.Random(7)
+    for _ in range(300):
+        roles = [rng.choice([*cr.ROLES, None]) for _ in range(rng.randrange(2, 12))]
+        cuts = sorted(rng.sample(range(1, len(roles)), min(3, len(roles) - 1)))
+        repaired = []
+        for ends in ([len(roles)], [*cuts, len(roles)]):
+            blocks = [roles[a:b] for a, b in itertools.pairwise([0, *ends])]
+            states = cr.block_states([cr.run_costs(b) for b in blocks])
+            repaired.append([turn for block, way in zip(blocks, states) for turn in cr.repairs(block, *way)])
+        assert repaired[0] == repaired[1]
+
+
 def transcript(rows, conv):
     rows = [r for r in rows if r["conv_id"] == conv]
     rows.sort(key=lambda r: (r["turn"] is not None, r["turn"], r["part"]))
@@ -73,3 +86,20 @@ def test_conversations(spark, monkeypatch, block):
     assert transcript(rows, None) == f"{u}x{e}{a}y{e}"
     assert transcript(rows, 5) == f"{u}t\nt{e}{a}{e}"
     assert cr.repair_conversations(df.limit(0)).count() == 0
+
+
+def test_blocks_stay_small_whatever_the_turn_numbers(spark, monkeypatch):
+    monkeypatch.setattr(cr, "BLOCK_TURNS", 16)
+    # Chat turns made up for this test: many without a conversation or a number, many alike.
+    turns = [(None, i % 2, ("user", "assistant")[i % 2], f"t{i % 50:02}") for i in range(400)]
+    turns += [(1, None, "user", "same")] * 300 + [(2, 7, "user", f"q{i:03}") for i in range(300)]
+    df = spark.createDataFrame(turns, "conv_id long, turn long, role string, text string").repartition(5)
+    placed = cr._placed(df, 4)
+    assert max(r["count"] for r in placed.groupBy("conv_id", "block").count().collect()) <= 16
+    assert placed.where("conv_id = 1").selectExpr("count(DISTINCT block)").first()[0] >= 300 / 16
+    rows = cr.repair_conversations(df).collect()
+    for conv, count in ((None, 400), (1, 300), (2, 300)):
+        assert sorted(r["part"] for r in rows if r["conv_id"] == conv) == list(range(count))
+    user, end = "<|im_start|>user\n", "<|im_end|>\n<|im_start|>assistant\n<|im_end|>\n"
+    assert transcript(rows, 1) == user + "\n".join(["same"] * 300) + end
+    assert transcript(rows, 2) == user + "\n".join(f"q{i:03}" for i in range(300)) + end
