@@ -29,8 +29,22 @@ FORMATS = {
     "phone": r"\+[0-9][\x20().0-9-]+[0-9]",
 }
 KINDS = tuple(FORMATS)
-#: A word with at least six digits.
-UNKNOWN = rf"(?<![^{SPACE}])(?:[^{SPACE}0-9]*+[0-9]){{6}}[^{SPACE}]*+"
+#: What may stand between the digits of one number.  A space does not lead to an
+#: IP address or a last single digit, which are numbers of their own.
+_BETWEEN = (r"(?:\)?\x20[/-]\x20\(?|\)?[./-]?\(?|"
+            r"\)?\x20(?![0-9]++(?:\.[0-9]++){3}|[0-9](?!\)?[\x20./-]?\(?[0-9]))\(?)")
+_AT = r"(?:@|\x20?[(\[]\x20?[Aa][Tt]\x20?[)\]]\x20?)"
+_SIX_DIGITS = "(?:[^0-9]*+[0-9]){6}"
+#: Loose formats of what a pattern may announce: words around an @ or (at); and
+#: 6 to 19 digits in groups, words with at least six digits, or with two colons.
+UNKNOWN = {
+    "address": rf"(?<![^{SPACE}])(?:(?!{_AT})[^{SPACE}])++{_AT}[^{SPACE}]++",
+    "number": rf"(?<![^{SPACE}])(?!(?:(?!{_AT})[^{SPACE}])++{_AT}[^{SPACE}])(?:"
+              rf"[^{SPACE}0-9]*+[0-9](?:{_BETWEEN}[0-9]){{5,18}}+(?!{_BETWEEN}[0-9])[^{SPACE}]*+|"
+              rf"(?:[^{SPACE}0-9]*+[0-9]){{6}}[^{SPACE}]*+|[^{SPACE}0-9A-Fa-f]*+(?:[0-9A-Fa-f]*+:){{2}}[^{SPACE}]*+)",
+}
+#: What a value of a loose format looks like if it is of a kind.
+LOOKS = {"email": _AT, "ip": "^[0-9A-Fa-f]*+(?:[.:][0-9A-Fa-f]*+){2,}+$", "card": _SIX_DIGITS, "phone": _SIX_DIGITS}
 #: Rounds of scoring, the score of a sure pattern, and how many different
 #: identifiers of sound format it must announce.
 ROUNDS = 3
@@ -92,8 +106,8 @@ def _matches(text: Column, kind: str, pattern: str) -> Column:
 
 
 def find_formats(docs: DataFrame) -> DataFrame:
-    """``docs`` with ``known`` (data of sound format) and ``unknown`` (other words
-    with at least six digits, without the marks around them)."""
+    """``docs`` with ``known`` (data of sound format) and ``unknown`` (what has one
+    of the loose formats, without the marks around it)."""
     text = F.coalesce("text", F.lit(""))
     none = F.expr("CAST(array() AS array<struct<start:int,rank:int,end:int,value:string,before:string>>)")
     has_digit = text.rlike("[0-9]")
@@ -110,13 +124,23 @@ def find_formats(docs: DataFrame) -> DataFrame:
         return F.struct(start.alias("start"), m["rank"].alias("rank"), (start + F.length(value)).alias("end"),
                         value.alias("value"), m["before"].alias("before"))
 
-    words = F.when(has_digit, _matches(text, "unknown", UNKNOWN)).otherwise(none)
+    tests = {"address": text.rlike(_AT), "number": has_digit}
+    words = F.concat(*[F.when(tests[name], _matches(text, name, pattern)).otherwise(none) for name, pattern in UNKNOWN.items()])
     free = lambda m: ~F.exists("known", lambda k: (k["start"] < m["end"]) & (m["start"] < k["end"]))
     return docs.withColumn("unknown", F.filter(F.transform(words, bare), free))
 
 
+def _likely_kind(value: Column, kinds: Column) -> Column:
+    """The first of the announced kinds that a value looks like.  One with six
+    digits may be of any kind; another that looks like none has none."""
+    looks = F.array(*[value.rlike(LOOKS[kind]) for kind in KINDS])
+    alike = F.filter(kinds, lambda kind: F.get(looks, kind))
+    return F.coalesce(F.get(alike, F.lit(0)), F.when(value.rlike(_SIX_DIGITS), kinds[0]))
+
+
 def sure_patterns(found: DataFrame) -> DataFrame:
-    """``before`` and ``rank`` of the patterns that announce personal data.
+    """``before`` of the patterns that announce personal data, and the ranks of the
+    ``kinds`` that each announces, the most frequent first.
 
     ``found`` has ``known`` and ``unknown``.  Each identifier counts once per
     pattern, however often it is copied.
@@ -125,17 +149,18 @@ def sure_patterns(found: DataFrame) -> DataFrame:
              .where("before != ''").distinct())
     seeds = edges.where(F.col("rank") < len(KINDS))
     ranks = (seeds.groupBy("before", "rank").count().where(F.col("count") >= LEAST_SEEDS)
-             .groupBy("before").agg(F.max_by("rank", F.struct("count", -F.col("rank"))).alias("kind")))
-    edges = stored(edges.join(ranks, "before").select("before", "kind", "value", (F.col("rank") < len(KINDS)).alias("is_seed")),
+             .groupBy("before").agg(F.array_sort(F.collect_list(F.struct((-F.col("count")).alias("count"), "rank")))["rank"].alias("kinds")))
+    edges = edges.join(ranks, "before").where((F.col("rank") < len(KINDS)) | _likely_kind(F.col("value"), F.col("kinds")).isNotNull())
+    edges = stored(edges.select("before", "kinds", "value", (F.col("rank") < len(KINDS)).alias("is_seed")),
                    "announced-identifiers")
     score = F.when(F.col("is_seed"), 1.0).otherwise(F.coalesce("likely", F.lit(0.0)))
     likely = edges.select("value", F.lit(0.0).alias("likely")).limit(0)
     for _ in range(ROUNDS):
-        patterns = (edges.join(likely, "value", "left").groupBy("before", "kind")
+        patterns = (edges.join(likely, "value", "left").groupBy("before", "kinds")
                     .agg((F.sum(score) / (F.count("*") + 1)).alias("sure")))
-        likely = (edges.where("NOT is_seed").join(patterns, ["before", "kind"]).groupBy("value")
+        likely = (edges.where("NOT is_seed").join(patterns, ["before", "kinds"]).groupBy("value")
                   .agg((F.max("sure") * TRUST).alias("likely")))
-    return stored(patterns.where(F.col("sure") >= SURE).select("before", F.col("kind").alias("rank")), "sure-patterns")
+    return stored(patterns.where(F.col("sure") >= SURE).select("before", "kinds"), "sure-patterns")
 
 
 def _listing(spans: Column) -> Column:
@@ -153,8 +178,9 @@ def personal_data(docs: DataFrame) -> DataFrame:
     """
     found = stored(find_formats(docs.select("doc_id", "text")).select(
         F.monotonically_increasing_id().alias("row"), "doc_id", "known", "unknown"), "personal-data")
-    added = (found.select("row", F.explode("unknown").alias("m")).select("row", "m.before", "m.start", "m.end")
-             .join(sure_patterns(found), "before").groupBy("row")
+    added = (found.select("row", F.explode("unknown").alias("m")).select("row", "m.before", "m.start", "m.end", "m.value")
+             .join(sure_patterns(found), "before").withColumn("rank", _likely_kind(F.col("value"), F.col("kinds")))
+             .where("rank IS NOT NULL").groupBy("row")
              .agg(F.collect_list(F.struct("start", "rank", "end")).alias("added")))
     known = F.transform("known", lambda m: F.struct(m["start"].alias("start"), m["rank"].alias("rank"), m["end"].alias("end")))
     counts = [F.size(F.filter("known", _with(i, _of_rank))).cast("long").alias(f"n_{kind}") for i, kind in enumerate(KINDS)]

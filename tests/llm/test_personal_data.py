@@ -46,3 +46,18 @@ def test_sure_patterns_discover_unknown_formats(spark):
     assert got[100]["spans"] == f"phone:{text.index('555')}:{text.index('!')}" and got[100]["base_spans"] == ""
     assert got[101]["spans"] == got[102]["spans"] == ""
     assert all(got[i]["spans"] == got[i]["base_spans"] for i in range(40))
+
+
+def test_sure_patterns_discover_loose_formats(spark):
+    rows = [(i, f"note {i % 7} please call me at +1 555 010 {1000 + i}, thanks") for i in range(40)]
+    rows += [(50 + i, f"then write to name{i}@mail.example.com today") for i in range(40)]
+    hidden = {
+        100: ("please call me at ", "phone", "030 123 45 67", ", or not"), 101: ("please call me at (", "phone", "482) 555-7163", " 2 times"),
+        102: ("please call me at ", "phone", "4539 1488 0343 6468", ". 12 more"), 103: ("then write to ", "email", "anna@localhost", "."),
+        104: ("then write to ", "email", "anna(at)example.org", " now"), 105: ("then write to ", "email", "anna [at] example.org", "")}
+    rows += [(i, before + value + after) for i, (before, _, value, after) in hidden.items()]
+    rows += [(110, "we saw 030 123 45 67 and anna@localhost there"), (111, "then write to @anna or call me at home")]
+    got = {r["doc_id"]: r for r in pd_.personal_data(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    for i, (before, kind, value, _) in hidden.items():
+        assert (got[i]["spans"], got[i]["base_spans"]) == (f"{kind}:{len(before)}:{len(before + value)}", ""), i
+    assert got[110]["spans"] == got[111]["spans"] == ""
