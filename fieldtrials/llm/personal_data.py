@@ -5,7 +5,9 @@ found first.  They are the seeds: the two words before them are patterns that
 announce such data.  Patterns and the identifiers behind them form a graph, and
 scores go back and forth over it: a pattern is as sure as the identifiers it
 announces, an unknown identifier as likely as the surest pattern before it.
-Identifiers of an unknown format behind sure patterns are reported too.
+A pattern with many unknown identifiers is sure too if hardly anything but
+identifiers follows it.  Identifiers of an unknown format behind sure patterns are
+reported too.
 
 Everything is built from DataFrame functions, so it runs inside Spark's engine.
 """
@@ -52,6 +54,8 @@ SURE = 0.8
 LEAST_SEEDS = 5
 #: What a pattern's score is worth for an unknown identifier behind it.
 TRUST = 0.5
+#: Of ten long numbers of any meaning, one passes as a card number by its check digit.
+CHANCE_SEEDS = 1 / 9
 
 
 def _digits(value: Column) -> Column:
@@ -138,12 +142,27 @@ def _likely_kind(value: Column, kinds: Column) -> Column:
     return F.coalesce(F.get(alike, F.lit(0)), F.when(value.rlike(_SIX_DIGITS), kinds[0]))
 
 
-def sure_patterns(found: DataFrame) -> DataFrame:
+def _other_words(docs: DataFrame, patterns: DataFrame) -> DataFrame:
+    """``before`` of ``patterns`` and ``others``, the number of different words
+    behind it in the texts that cannot be identifiers."""
+    plain = F.regexp_replace(F.regexp_replace(F.lower("text"), _AT, "@"), "[0-9]", "0")
+    words = F.split(plain, f"[{SPACE}]+")
+    start = F.lit("")
+    rows = docs.select(F.inline(F.arrays_zip(F.concat(F.array(start, start), words), F.concat(F.array(start), words), words))
+                       .alias("first", "second", "word"))
+    before = F.trim(F.substring(F.concat_ws(" ", "first", "second", start), -60, 60))
+    return (rows.where("NOT contains(word, '0') AND NOT contains(word, '@')").select(before.alias("before"), "word")
+            .join(F.broadcast(patterns.select("before")), "before").groupBy("before")
+            .agg(F.count_distinct(F.regexp_replace("word", r"\P{L}+", "")).alias("others")))
+
+
+def sure_patterns(found: DataFrame, docs: DataFrame) -> DataFrame:
     """``before`` of the patterns that announce personal data, and the ranks of the
     ``kinds`` that each announces, the most frequent first.
 
-    ``found`` has ``known`` and ``unknown``.  Each identifier counts once per
-    pattern, however often it is copied.
+    ``found`` has ``known`` and ``unknown`` of ``docs``.  Each identifier counts once
+    per pattern, however often it is copied.  Where unknown identifiers leave a
+    pattern in doubt, the seeds are held against the other words behind it.
     """
     edges = (found.select(F.explode(F.concat("known", "unknown")).alias("m")).select("m.before", "m.rank", "m.value")
              .where("before != ''").distinct())
@@ -154,13 +173,21 @@ def sure_patterns(found: DataFrame) -> DataFrame:
     edges = stored(edges.select("before", "kinds", "value", (F.col("rank") < len(KINDS)).alias("is_seed")),
                    "announced-identifiers")
     score = F.when(F.col("is_seed"), 1.0).otherwise(F.coalesce("likely", F.lit(0.0)))
+    is_long = F.length(_digits(F.col("value"))).between(14, 19)
     likely = edges.select("value", F.lit(0.0).alias("likely")).limit(0)
     for _ in range(ROUNDS):
         patterns = (edges.join(likely, "value", "left").groupBy("before", "kinds")
-                    .agg((F.sum(score) / (F.count("*") + 1)).alias("sure")))
+                    .agg((F.sum(score) / (F.count("*") + 1)).alias("sure"), F.count_if("is_seed").alias("seeds"),
+                         (F.count_if(~F.col("is_seed") & is_long) * CHANCE_SEEDS).alias("by_chance")))
         likely = (edges.where("NOT is_seed").join(patterns, ["before", "kinds"]).groupBy("value")
                   .agg((F.max("sure") * TRUST).alias("likely")))
-    return stored(patterns.where(F.col("sure") >= SURE).select("before", "kinds"), "sure-patterns")
+    patterns = stored(patterns, "scored-patterns")
+    doubtful = patterns.where(F.col("sure") < SURE)
+    others = F.coalesce("others", F.lit(0))
+    cleared = (doubtful.join(_other_words(docs, doubtful), "before", "left")
+               .where((F.col("seeds") - F.col("by_chance")) / (F.col("seeds") + others + 1) >= SURE))
+    return stored(patterns.where(F.col("sure") >= SURE).select("before", "kinds")
+                  .union(cleared.select("before", "kinds")), "sure-patterns")
 
 
 def _listing(spans: Column) -> Column:
@@ -179,7 +206,7 @@ def personal_data(docs: DataFrame) -> DataFrame:
     found = stored(find_formats(docs.select("doc_id", "text")).select(
         F.monotonically_increasing_id().alias("row"), "doc_id", "known", "unknown"), "personal-data")
     added = (found.select("row", F.explode("unknown").alias("m")).select("row", "m.before", "m.start", "m.end", "m.value")
-             .join(sure_patterns(found), "before").withColumn("rank", _likely_kind(F.col("value"), F.col("kinds")))
+             .join(sure_patterns(found, docs), "before").withColumn("rank", _likely_kind(F.col("value"), F.col("kinds")))
              .where("rank IS NOT NULL").groupBy("row")
              .agg(F.collect_list(F.struct("start", "rank", "end")).alias("added")))
     known = F.transform("known", lambda m: F.struct(m["start"].alias("start"), m["rank"].alias("rank"), m["end"].alias("end")))

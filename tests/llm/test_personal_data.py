@@ -61,3 +61,14 @@ def test_sure_patterns_discover_loose_formats(spark):
     for i, (before, kind, value, _) in hidden.items():
         assert (got[i]["spans"], got[i]["base_spans"]) == (f"{kind}:{len(before)}:{len(before + value)}", ""), i
     assert got[110]["spans"] == got[111]["spans"] == ""
+
+
+def test_many_unknown_identifiers_do_not_hide_each_other(spark):
+    texts = [f"please call me at +1 555 010 {1000 + i}, thanks" for i in range(40)] + ["call me at home", "call me at work."]
+    texts += [f"please call me at 030 123 {1000 + i}, thanks" for i in range(90)]
+    # Long numbers that pass the check digit by chance, and a phrase that mostly announces words.
+    texts += [f"your parcel number {4539148803430000 + 7 * i} is on its way" for i in range(100)]
+    texts += [f"we think about +1 555 020 {1000 + i}" for i in range(6)] + [f"we think about 040 123 {1000 + i}" for i in range(20)]
+    texts += [f"we think about {a}{b}" for a in "bcdfg" for b in "aeiou"]
+    got = pd_.personal_data(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    assert {r["doc_id"] for r in got if r["spans"] != r["base_spans"]} == set(range(42, 132))
