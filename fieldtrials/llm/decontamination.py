@@ -26,7 +26,7 @@ from fieldtrials.session import stored
 #: Edits allowed per character, and the least characters of a piece.
 EDIT_RATE = 0.1
 PIECE_CHARS = 12
-#: Shorter items are ordinary phrases and prove nothing.
+#: Shorter items are close to ordinary phrases: only whole words without any edit count.
 LEAST_CHARS = 40
 #: Characters of benchmark text that a worker holds at once.
 BLOCK_CHARS = 5_000_000
@@ -40,7 +40,12 @@ def plain(text: str | None) -> str:
 
 
 def edit_budget(length: int) -> int:
-    return max(0, min(int(length * EDIT_RATE), length // PIECE_CHARS - 1))
+    return max(0, min(int(length * EDIT_RATE), length // PIECE_CHARS - 1)) if length >= LEAST_CHARS else 0
+
+
+def is_whole(text: str, start: int, end: int) -> bool:
+    """Whether a part of a text begins and ends where words do."""
+    return not any(0 < at < len(text) and text[at - 1].isalnum() and text[at].isalnum() for at in (start, end))
 
 
 def closest(item: str, text: str) -> tuple[int, int]:
@@ -88,6 +93,8 @@ class ItemSearch:
             for n, piece_end in places:
                 length = len(self.items[n][1])
                 start, slack = last + 1 - piece_end, edit_budget(length)
+                if length < LEAST_CHARS and not is_whole(text, start, start + length):
+                    continue
                 found[n].append([max(0, start - slack), start + length + slack])
         for spans in found.values():
             spans.sort()
@@ -117,7 +124,7 @@ def _blocks(benchmark: DataFrame) -> Iterator[list[tuple[int, str]]]:
     count = 1 + int(items.agg(F.sum(F.length("text"))).first()[0] or 0) // BLOCK_CHARS
     for block in range(count):
         rows = items.where(F.pmod(F.xxhash64("text"), F.lit(count)) == block).collect()
-        yield [(r["item_id"], p) for r in rows if len(p := plain(r["text"])) >= LEAST_CHARS]
+        yield [(r["item_id"], p) for r in rows if (p := plain(r["text"]))]
 
 
 def _matches(items: list[tuple[int, str]], text: Column) -> Column:
@@ -133,8 +140,8 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """``doc_id``, ``item_id``, ``distance`` and ``end`` of every item found.
 
     One row per document and item, for its closest occurrence; ``end`` counts
-    characters of the text in lower case with single spaces.  Null, empty and
-    short items match nothing; an item text listed twice counts as its smallest
+    characters of the text in lower case with single spaces.  Null and
+    empty items match nothing, short ones only word for word; an item text listed twice counts as its smallest
     id; repeated documents are reported each.
     """
     found = [docs.select("doc_id", F.explode(_matches(items, F.col("text"))).alias("match")).select("doc_id", "match.*")

@@ -62,3 +62,11 @@ def test_many_blocks(spark, monkeypatch):
     docs = spark.createDataFrame([(i, t) for i, t in enumerate(items)] + [(99, "clean")], "doc_id long, text string")
     assert {r["doc_id"] for r in dc.benchmark_matches(docs, bench).collect()} == set(range(12))
     assert [r["doc_id"] for r in dc.without_benchmark(docs, bench).collect()] == [99]
+
+
+def test_short_items_count_word_for_word(spark):
+    bench = spark.createDataFrame([(1, "Who wrote Faust?"), (2, "art of war")], "item_id long, text string")
+    docs = spark.createDataFrame([(1, "He asked: who  wrote\nFAUST? Nobody knew."), (2, "who wrote faustus?"), (3, "the start of war"),
+                                  (4, "a start of war, the art of war"), (5, "the art of wars")], "doc_id long, text string")
+    assert sorted((r[0], r[1], r[2], r[3]) for r in dc.benchmark_matches(docs, bench).collect()) == [(1, 1, 0, 26), (4, 2, 0, 30)]
+    assert sorted(r["doc_id"] for r in dc.without_benchmark(docs, bench).collect()) == [2, 3, 5]
