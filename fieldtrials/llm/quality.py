@@ -3,8 +3,9 @@
 Each text is reduced to a few counts.  Their transformed ratios form a vector,
 and each (language, source) group gets a minimum-covariance-determinant
 estimate of its centre and spread: the mean and covariance of the half of its
-documents that lie closest together.  Documents far from that half by
-Mahalanobis distance are rejected.
+documents that lie closest together.  It is drawn towards the estimates of its
+language and of all documents, the less the more documents it has.  Documents far
+from the estimate by Mahalanobis distance are rejected.
 
 The estimate is found by concentration steps over all documents: distances to
 the current estimate, the median distance, then mean and covariance of the
@@ -44,9 +45,11 @@ FEATURES = (
 )
 PAIRS = list(combinations_with_replacement(range(len(FEATURES)), 2))
 
-#: Groups with fewer documents are pooled over sources, then over languages.
-LEAST_GROUP = 200
+#: With so many documents, a group's own estimate weighs as much as that of the
+#: wider group around it.
+HALF_WEIGHT = 200
 CONCENTRATION_STEPS = 4
+ESTIMATE = "group string, centre array<double>, precision array<double>, moments array<double>"
 #: Share of normally distributed documents that the distance limit keeps.
 KEPT_SHARE = 0.99999
 
@@ -87,13 +90,25 @@ def _chi_square(share: float, k: int) -> float:
     return k * (1 - 2 / (9 * k) + NormalDist().inv_cdf(share) * (2 / (9 * k)) ** 0.5) ** 3
 
 
-def _source_groups(stats: DataFrame) -> DataFrame:
-    """The estimation group of each (lang, source)."""
-    sizes = stats.groupBy("lang", "source").agg(F.count_if(~F.col("base_failed")).alias("n"))
-    small = F.when(F.col("n") < LEAST_GROUP, F.col("n"))
-    pooled = F.sum(small).over(Window.partitionBy("lang"))
-    return sizes.select("lang", "source", F.when(small.isNull(), F.to_json(F.struct("lang", "source")))
-                        .when(pooled >= LEAST_GROUP, F.to_json(F.struct("lang"))).otherwise("{}").alias("group"))
+def _levels() -> list[Column]:
+    """Names of the groups a document belongs to: its source's, its language's, and all."""
+    return [F.to_json(F.struct(F.lit(i).alias("level"), *columns)) for i, columns in enumerate((["lang", "source"], ["lang"], []))]
+
+
+def _drawn_together(sizes: DataFrame, estimates: DataFrame) -> DataFrame:
+    """Per row of ``sizes`` (``group``, ``lang``, ``source``, ``n``) the weighted
+    mean of the ``values`` that ``estimates`` has for its groups."""
+    share = lambda n: n / (n + HALF_WEIGHT)
+    own = share(F.col("n"))
+    wider = (1 - own) * share(F.col("lang_n"))
+    levels = F.array(*[F.struct(name.alias("level"), weight.alias("weight"))
+                       for name, weight in zip(_levels(), (own, wider, 1 - own - wider))])
+    sizes = sizes.withColumn("lang_n", F.sum("n").over(Window.partitionBy("lang")))
+    parts = sizes.select("group", F.explode(levels).alias("l")).select("group", "l.*").join(
+        estimates.withColumnRenamed("group", "level"), "level")
+    zero = F.array_repeat(F.lit(0.0), len(FEATURES) + len(PAIRS) + 1)
+    add = lambda total, part: F.zip_with(total, part["values"], lambda a, b: a + part["weight"] * b)
+    return parts.groupBy("group").agg(F.aggregate(F.array_sort(F.collect_list(F.struct("level", "weight", "values"))), zero, add).alias("values"))
 
 
 def _by_source(df: DataFrame, table: DataFrame) -> DataFrame:
@@ -136,7 +151,8 @@ def _precisions(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         centre, cov = moments[:, :d], np.zeros((len(batch), d, d))
         cov[:, i, j] = cov[:, j, i] = moments[:, d:] - centre[:, i] * centre[:, j]
         inverse = np.linalg.inv(cov + floor) * (2 - np.eye(d)) if len(batch) else cov
-        yield pd.DataFrame({"group": batch["group"], "centre": list(centre), "precision": list(inverse[:, i, j])})
+        yield pd.DataFrame({"group": batch["group"], "centre": list(centre), "precision": list(inverse[:, i, j]),
+                            "moments": list(moments)})
 
 
 def outlier_estimates(stats: DataFrame) -> DataFrame:
@@ -146,10 +162,11 @@ def outlier_estimates(stats: DataFrame) -> DataFrame:
     stored table.  Only documents that pass the base rules take part; the first
     half is the one closest to the medians, each element on its own scale.
     """
-    groups = stored(_source_groups(stats), "quality-groups")
+    sizes = stored(stats.groupBy("lang", "source").agg(F.count_if(~F.col("base_failed")).alias("n"))
+                   .withColumn("group", _levels()[0]), "quality-groups")
     vector = F.expr("array(" + ", ".join(e for e, _ in FEATURES) + ")")
-    rows = stored(_by_source(stats.where("NOT base_failed").select("lang", "source", "counts.*"), groups)
-                  .select("group", vector.alias("x")), "quality-vectors")
+    rows = stored(stats.where("NOT base_failed").select("lang", "source", "counts.*")
+                  .select(F.explode(F.array(*_levels())).alias("group"), vector.alias("x")), "quality-vectors")
     medians = _per_element(rows, F.col("x"), _median, "centre")
     spreads = _per_element(rows.join(medians, "group"), F.zip_with("x", "centre", lambda a, b: F.abs(a - b)), _median, "spread")
     floor = F.array(*[F.lit(spread) for _, spread in FEATURES])
@@ -161,11 +178,15 @@ def outlier_estimates(stats: DataFrame) -> DataFrame:
         middle = placed.groupBy("group").agg(_median("distance").alias("middle"))
         closer = placed.join(middle, "group").where("distance <= middle")
         moments = _per_element(closer, F.concat("x", _products(F.col("x"))), F.avg, "moments")
-        estimate = stored(moments.mapInPandas(_precisions, "group string, centre array<double>, precision array<double>"),
-                          "quality-estimates")
+        estimate = stored(moments.mapInPandas(_precisions, ESTIMATE), "quality-estimates")
     scale = (rows.join(estimate, "group").select("group", _distance().alias("distance")).groupBy("group")
              .agg(F.greatest(F.lit(1.0), _median("distance") / _chi_square(0.5, len(FEATURES))).alias("scale")))
-    return stored(groups.join(estimate, "group").join(scale, "group").drop("group"), "quality-estimates")
+    values = estimate.join(scale, "group").select("group", F.concat("moments", F.array("scale")).alias("values"))
+    drawn = stored(_drawn_together(sizes, values), "quality-estimates")
+    final = drawn.select("group", F.slice("values", 1, len(FEATURES) + len(PAIRS)).alias("moments")).mapInPandas(_precisions, ESTIMATE)
+    scales = drawn.select("group", F.element_at("values", -1).alias("scale"))
+    return stored(sizes.join(final, "group").join(scales, "group").select("lang", "source", "centre", "precision", "scale"),
+                  "quality-estimates")
 
 
 def with_verdict(docs: DataFrame, estimates: DataFrame) -> DataFrame:
@@ -173,7 +194,7 @@ def with_verdict(docs: DataFrame, estimates: DataFrame) -> DataFrame:
 
     A document is rejected if it fails the base rules or lies beyond the
     distance limit of its language and source; one without an estimate (no
-    document of its group passes the base rules) is judged by the base rules.
+    document at all passes the base rules) is judged by the base rules.
     """
     vector = F.expr("array(" + ", ".join(e for e, _ in FEATURES).replace("n_", "counts.n_")
                     .replace("word_chars", "counts.word_chars") + ")")

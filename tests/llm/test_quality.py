@@ -48,3 +48,18 @@ def test_outliers_go_and_ordinary_documents_stay(spark):
     assert kept.columns == df.columns
     assert {r["doc_id"] for r in kept.select("doc_id").collect()} == {k for k, r in out.items() if r["kept"]}
     assert quality.good_documents(df.limit(0)).count() == 0
+
+
+def counted(spark, rows):
+    """A table of counts from (source, words, repeated words, repeated lines)."""
+    return spark.createDataFrame(
+        [("en", source, (n, 5 * n, 0, lines, repeated, n // 12, 0), False) for source, n, repeated, lines in rows],
+        f"lang string, source string, counts struct<{', '.join(f'{c}: long' for c in quality.COUNTS)}>, base_failed boolean")
+
+
+def test_estimates_change_smoothly_with_the_size_of_a_source(spark):
+    centres = []
+    for n in (190, 210):
+        stats = counted(spark, [("a", 100, 0, 0)] * n + [("b", 1000, 0, 0)] * 195 + [("c", 1000, 0, 0)] * 195)
+        centres.append({r["source"]: r["centre"][0] for r in quality.outlier_estimates(stats).collect()}["a"])
+    assert 0 < abs(centres[0] - centres[1]) < 0.1
