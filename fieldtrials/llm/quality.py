@@ -33,13 +33,14 @@ CAPITALS = b"ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_capitals", "n_cries")
 
 #: The vector: an expression over the counts, and the spread that is harmless in
-#: any source, which is added to the estimated one.
+#: any source, which is added to the estimated one.  It is small for repeated lines
+#: and words, so that what is normal in the source decides.
 FEATURES = (
     ("ln(1 + n_words)", 1.5),
     ("ln((word_chars + 5) / (n_words + 1))", 0.1),
     ("sqrt(n_symbols / (n_words + 10))", 0.08),
-    ("sqrt(n_dup_lines / (n_words + 10))", 0.15),
-    ("sqrt(n_repeat_words / (n_words + 10))", 0.3),
+    ("sqrt(n_dup_lines / (n_words + 10))", 0.05),
+    ("sqrt(n_repeat_words / (n_words + 10))", 0.1),
     ("sqrt(n_capitals / (word_chars + 50))", 0.07),
     ("sqrt(n_cries / (n_words + 10))", 0.15),
 )

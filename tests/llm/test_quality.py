@@ -63,3 +63,10 @@ def test_estimates_change_smoothly_with_the_size_of_a_source(spark):
         stats = counted(spark, [("a", 100, 0, 0)] * n + [("b", 1000, 0, 0)] * 195 + [("c", 1000, 0, 0)] * 195)
         centres.append({r["source"]: r["centre"][0] for r in quality.outlier_estimates(stats).collect()}["a"])
     assert 0 < abs(centres[0] - centres[1]) < 0.1
+
+
+def test_repetition_alone_is_an_outlier_where_it_is_not_normal(spark):
+    plain = [("a", 100 + i, 0, 0) for i in range(300)] + [("a", 200, 10, 0)]
+    stats = counted(spark, plain + [("a", 300, 135, 0), ("a", 301, 0, 32)])
+    judged = quality.with_verdict(stats, quality.outlier_estimates(stats)).where("NOT kept").collect()
+    assert sorted((r["counts"]["n_repeat_words"], r["counts"]["n_dup_lines"]) for r in judged) == [(0, 32), (135, 0)]
