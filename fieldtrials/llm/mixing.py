@@ -11,6 +11,9 @@ of the documents in a seeded order.
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import and_
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -30,9 +33,13 @@ def leaf_budgets(leaves: DataFrame, levels: list[str], weights: dict[tuple[str,
 
     ``weights`` names nodes by their path from the root; a node without one
     weighs what its tokens do.  No leaf gets more than ``max_epochs`` times its
-    tokens, and a node of weight 0 gets nothing.
+    tokens, and a node of weight 0 gets nothing: what is under it is of no use to
+    the nodes above either.
     """
-    spark = leaves.sparkSession
+    spark, every = leaves.sparkSession, leaves
+    for path, weight in weights.items():
+        if weight <= 0:
+            leaves = leaves.where(~reduce(and_, [F.col(level) == name for level, name in zip(levels, path)]))
     parents = None
     for depth in range(1, len(levels) + 1):
         path, above = levels[:depth], levels[:depth - 1]
@@ -52,7 +59,7 @@ def leaf_budgets(leaves: DataFrame, levels: list[str], weights: dict[tuple[str,
         is_full = F.col("most") <= F.col("per_weight") * F.col("weight")
         level = F.max(F.when(~is_full, F.col("per_weight"))).over(Window.partitionBy(*above))
         parents = nodes.select(*path, F.when(is_full, F.col("most")).otherwise(level * F.col("weight")).alias("budget"))
-    return leaves.join(parents, levels, "left").fillna(0.0, ["budget"])
+    return every.join(parents, levels, "left").fillna(0.0, ["budget"])
 
 
 def leaf_plan(docs: DataFrame, levels: list[str], weights: dict[tuple[str, ...], float], budget_share: float,
@@ -80,9 +87,9 @@ def leaf_plan(docs: DataFrame, levels: list[str], weights: dict[tuple[str, ...],
     return stored(plan.join(cuts, levels, "left").select(*levels, "epochs", "cut"), "leaf-plan")
 
 
-def _place(seed: int) -> Column:
+def _place(seed: int, epochs: str = "epochs") -> Column:
     """A document's place (a non-negative number) in the order of its leaf's last epoch."""
-    return F.expr(f"shiftrightunsigned(xxhash64({int(seed)}, epochs, doc_id), 1)")
+    return F.expr(f"shiftrightunsigned(xxhash64({int(seed)}, {epochs}, doc_id), 1)")
 
 
 def mix(docs: DataFrame, levels: dict[str, Column], weights: dict[tuple[str, ...], float],
@@ -95,12 +102,15 @@ def mix(docs: DataFrame, levels: dict[str, Column], weights: dict[tuple[str, ...
     words before it are within the leaf's budget, so a leaf may pass its budget
     by one document.  Rows that repeat an id are taken together; leaves without
     any words are left out.  Texts are not shuffled: only counts and ids are.
+    Columns of ``docs`` named like those of the levels (``mix_`` and the level's
+    name) or ``mix_epoch`` give way.
     """
     names = [f"mix_{name}" for name in levels]
     placed = docs.withColumns({n: F.coalesce(c.cast("string"), F.lit("(none)")) for n, c in zip(names, levels.values())})
     counts = stored(placed.select(*names, "doc_id", word_count(F.col("text")).alias("tokens")), "mix-counts")
-    plan = leaf_plan(counts, names, weights, budget_share, max_epochs, seed)
-    times = F.col("epochs") + F.when(_place(seed) <= F.col("cut"), 1).otherwise(0)
-    return (placed.join(plan, names).withColumn("times", times).where("times > 0")
-            .withColumn("mix_epoch", F.explode(F.sequence(F.lit(1), F.col("times"))))
-            .drop("times", "epochs", "cut"))
+    plan = leaf_plan(counts, names, weights, budget_share, max_epochs, seed).withColumnsRenamed(
+        {"epochs": "__mix_epochs", "cut": "__mix_cut"})
+    times = F.col("__mix_epochs") + F.when(_place(seed, "__mix_epochs") <= F.col("__mix_cut"), 1).otherwise(0)
+    return (placed.join(plan, names).withColumn("__mix_times", times).where("__mix_times > 0")
+            .withColumn("mix_epoch", F.explode(F.sequence(F.lit(1), F.col("__mix_times"))))
+            .drop("__mix_times", "__mix_epochs", "__mix_cut"))

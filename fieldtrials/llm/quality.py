@@ -50,6 +50,8 @@ PAIRS = list(combinations_with_replacement(range(len(FEATURES)), 2))
 #: wider group around it.
 HALF_WEIGHT = 200
 CONCENTRATION_STEPS = 4
+#: The most groups whose estimates (under 1 kB each) are sent to every worker.
+SENT_GROUPS = 20_000
 ESTIMATE = "group string, centre array<double>, precision array<double>, moments array<double>"
 #: Share of normally distributed documents that the distance limit keeps.
 KEPT_SHARE = 0.99999
@@ -165,22 +167,25 @@ def outlier_estimates(stats: DataFrame) -> DataFrame:
     """
     sizes = stored(stats.groupBy("lang", "source").agg(F.count_if(~F.col("base_failed")).alias("n"))
                    .withColumn("group", _levels()[0]), "quality-groups")
+    # Half of all rows may belong to one group, so they stay where they are.
+    few = 3 * sizes.count() <= SENT_GROUPS
+    of_group = lambda rows, table: rows.join(F.broadcast(table) if few else table, "group")
     vector = F.expr("array(" + ", ".join(e for e, _ in FEATURES) + ")")
     rows = stored(stats.where("NOT base_failed").select("lang", "source", "counts.*")
                   .select(F.explode(F.array(*_levels())).alias("group"), vector.alias("x")), "quality-vectors")
-    medians = _per_element(rows, F.col("x"), _median, "centre")
-    spreads = _per_element(rows.join(medians, "group"), F.zip_with("x", "centre", lambda a, b: F.abs(a - b)), _median, "spread")
+    medians = stored(_per_element(rows, F.col("x"), _median, "centre"), "quality-medians")
+    spreads = _per_element(of_group(rows, medians), F.zip_with("x", "centre", lambda a, b: F.abs(a - b)), _median, "spread")
     floor = F.array(*[F.lit(spread) for _, spread in FEATURES])
     weights = F.zip_with("spread", floor, lambda a, b: 1 / (F.pow(1.4826 * a, F.lit(2.0)) + b * b))
     diagonal = F.array(*[weights[i] if i == j else F.lit(0.0) for i, j in PAIRS])
     estimate = stored(medians.join(spreads, "group").select("group", "centre", diagonal.alias("precision")), "quality-estimates")
     for _ in range(CONCENTRATION_STEPS):
-        placed = rows.join(estimate, "group").select("group", "x", _distance().alias("distance"))
+        placed = of_group(rows, estimate).select("group", "x", _distance().alias("distance"))
         middle = placed.groupBy("group").agg(_median("distance").alias("middle"))
-        closer = placed.join(middle, "group").where("distance <= middle")
+        closer = of_group(placed, middle).where("distance <= middle")
         moments = _per_element(closer, F.concat("x", _products(F.col("x"))), F.avg, "moments")
         estimate = stored(moments.mapInPandas(_precisions, ESTIMATE), "quality-estimates")
-    scale = (rows.join(estimate, "group").select("group", _distance().alias("distance")).groupBy("group")
+    scale = (of_group(rows, estimate).select("group", _distance().alias("distance")).groupBy("group")
              .agg(F.greatest(F.lit(1.0), _median("distance") / _chi_square(0.5, len(FEATURES))).alias("scale")))
     values = estimate.join(scale, "group").select("group", F.concat("moments", F.array("scale")).alias("values"))
     drawn = stored(_drawn_together(sizes, values), "quality-estimates")

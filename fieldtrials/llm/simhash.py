@@ -27,6 +27,8 @@ from fieldtrials.session import stored
 #: The most fingerprints that one task takes from a subtree.
 SUBTREE_LIMIT = 50_000
 OPENED_LEVELS = 8
+#: The most ids (8 bytes each) that are sent to every worker.
+SENT_IDS = 500_000
 
 
 def simhash(text: str | None, width: int) -> int:
@@ -199,10 +201,15 @@ def near_duplicate_groups(docs: DataFrame, id_column: str = "doc_id", text_colum
 def one_per_group(docs: DataFrame, width: int = 3, max_bits: int = 2) -> DataFrame:
     """The rows of ``docs`` whose ``doc_id`` is the smallest of its group.
 
-    Rows that repeat that id are reduced to one; a group without any id keeps
-    one row with a null id."""
+    Rows that repeat that id are reduced to one; of all rows without an id one
+    stays if some group has no other.  The ids that go are far fewer than those that
+    stay: up to SENT_IDS of them are sent to the workers, and no text is shuffled."""
     groups = near_duplicate_groups(docs, width=width, max_bits=max_bits)
-    keep = stored(groups.where(F.col("doc_id").eqNullSafe(F.col("component_id"))).groupBy("doc_id").count(), "kept-ids")
-    kept = docs.join(keep.select(F.col("doc_id").alias("kept_id")), F.col("doc_id").eqNullSafe(F.col("kept_id")),
-                     "left_semi")
-    return kept if keep.where("count > 1").isEmpty() else kept.dropDuplicates(["doc_id"])
+    is_first = F.col("doc_id").eqNullSafe(F.col("component_id"))
+    ids = stored(groups.groupBy("doc_id").agg(F.max(is_first).alias("stays"), F.count("*").alias("n")).where("NOT stays OR n > 1"),
+                 "repeated-ids")
+    removed = ids.where("NOT stays").select(F.col("doc_id").alias("removed_id"))
+    if removed.count() <= SENT_IDS:
+        removed = F.broadcast(removed)
+    kept = docs.join(removed, docs["doc_id"].eqNullSafe(removed["removed_id"]), "left_anti")
+    return kept if ids.where("stays").isEmpty() else kept.dropDuplicates(["doc_id"])

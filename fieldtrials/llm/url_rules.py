@@ -32,15 +32,16 @@ def _expression_keys(df: DataFrame) -> DataFrame:
     return df.withColumn("digest", digest).withColumn("short", F.substring(digest, 1, 8))
 
 
-def _host_suffixes(host: Column) -> Column:
+def _host_suffixes(host: Column, most: int) -> Column:
+    """The host's endings of up to ``most`` labels."""
     labels = F.split(host, r"\.")
-    return F.transform(F.sequence(F.lit(1), F.size(labels)),
+    return F.transform(F.sequence(F.greatest(F.lit(1), F.size(labels) - most + 1), F.size(labels)),
                        lambda i: F.array_join(F.slice(labels, i, F.size(labels)), "."))
 
 
-def _path_prefixes(path: Column) -> Column:
-    """The path's beginnings that end in ``/``, and the empty one."""
-    parts = F.split(path, "/")
+def _path_prefixes(path: Column, most: int) -> Column:
+    """The empty path and the path's beginnings that end in one of its first ``most`` slashes."""
+    parts = F.split(path, "/", most + 1)
     return F.transform(F.sequence(F.lit(0), F.size(parts) - 1),
                        lambda i: F.when(i == 0, F.lit("")).otherwise(
                            F.concat(F.array_join(F.slice(parts, F.lit(1), i), "/"), F.lit("/"))))
@@ -59,9 +60,12 @@ def best_rules(urls: DataFrame, rules: DataFrame) -> DataFrame:
         F.col("verdict").alias("rule_verdict")).dropna().distinct()
     kept = _expression_keys(kept.withColumn("expression", F.concat(
         "rule_host", F.lit(" "), F.regexp_extract("rule_path", r"(?s)^(.*/)?", 0))))
+    # No rule lies deeper than the deepest one, however long a URL is.
+    deepest = kept.agg(F.max(F.size(F.split("rule_host", r"\."))), F.max(F.regexp_count("rule_path", F.lit("/")))).first()
+    labels, slashes = (n or 0 for n in deepest)
     places = (urls.select("host", "path").distinct()
-              .withColumn("suffix", F.explode(_host_suffixes(F.col("host"))))
-              .withColumn("prefix", F.explode(_path_prefixes(F.col("path"))))
+              .withColumn("suffix", F.explode(_host_suffixes(F.col("host"), max(labels, 1))))
+              .withColumn("prefix", F.explode(_path_prefixes(F.col("path"), slashes)))
               .withColumn("expression", F.concat("suffix", F.lit(" "), "prefix")))
     places = _expression_keys(places).select("host", "path", "short", F.col("digest").alias("place_digest"))
     met = (places.join(kept, "short")

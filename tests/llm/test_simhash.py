@@ -71,6 +71,15 @@ def test_documents(spark):
     assert simhash.near_duplicate_groups(df.limit(0)).count() == 0
 
 
+@pytest.mark.parametrize("sent", [0, 500_000])
+def test_one_row_of_each_group_stays(spark, monkeypatch, sent):
+    monkeypatch.setattr(simhash, "SENT_IDS", sent)
+    rows = [(5, "same text here", 1), (2, "same text here", 2), (8, "other words stand here", 3), (8, "same text here", 4), (9, "third one", 5)]
+    df = spark.createDataFrame(rows, "doc_id long, text string, removed_id long")
+    kept = simhash.one_per_group(df)
+    assert kept.columns == df.columns and sorted(r["doc_id"] for r in kept.collect()) == [2, 8, 9]
+
+
 def test_components_of_a_chain_and_a_hub(spark):
     edges = [(i, i + 1) for i in range(60)] + [(100, 100 + i) for i in range(1, 50)] + [(7, 7), (None, 3)]
     out = dict(connected_components(spark.createDataFrame(edges, "a long, b long")).collect())

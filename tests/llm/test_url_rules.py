@@ -31,3 +31,10 @@ def test_urls(spark):
         assert (rows[i]["rule"], rows[i]["verdict"]) == plain_verdict(host, path, lower), url
     assert ur.judge_urls(df, rule_table.limit(0)).where("rule is null").count() == len(urls)
     assert ur.judge_urls(df.limit(0), rule_table).count() == 0
+
+
+def test_very_long_urls(spark):
+    rules = spark.createDataFrame([("x.org", "/a/b/", "block")], "host string, path string, verdict string")
+    urls = [(1, "http://x.org/a/b/" + "c/" * 100_000), (2, "http://" + "y." * 100_000 + "x.org/a/b/"), (3, "http://x.org/" + "/" * 100_000)]
+    out = ur.judge_urls(spark.createDataFrame(urls, "page_id long, url string"), rules)
+    assert {r["page_id"]: r["verdict"] for r in out.collect()} == {1: "block", 2: "block", 3: "allow"}
