@@ -14,7 +14,9 @@ import warnings
 from pyspark.sql import DataFrame, SparkSession
 
 from fieldtrials.functions.text import fix_names_in_trials
-from fieldtrials.plans import cleaning, exports, lsmeans, merging, protocol, quality, reports
+from fieldtrials.plans import (
+    cleaning, corrections, exports, lsmeans, merging, protocol, quality, reports, selection, tracking,
+)
 from fieldtrials.session import fresh_folder, stored
 from fieldtrials.sources.tables import SeasonTables
 
@@ -170,6 +172,13 @@ def unmatched_twt_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     return exports.csv_copy(stored(unmatched, "unmatched_readings"), fresh_folder(spark, "unmatched_readings_csv"))
 
 
+def suggest_twt_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Likely genotype names for readings without a plot that nobody corrected yet."""
+    t = SeasonTables(spark, data_dir)
+    unmatched = merging.unmatched_twt_readings(_twt(t), _plots(t))
+    return corrections.suggest_names(unmatched, t.twt_corrections, _plots(t))
+
+
 def apply_twt_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
     t = SeasonTables(spark, data_dir)
     return merging.apply_twt_corrections(merging.matched_twt_readings(_twt(t), _plots(t)),
@@ -296,6 +305,23 @@ def combined_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     return lsmeans.combined_ranking(_year_in_location(SeasonTables(spark, data_dir)))
 
 
+def check_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every genotype's adjusted means beside those of the checks in its trial."""
+    return selection.compare_with_checks(_report(SeasonTables(spark, data_dir)))
+
+
+def genotype_stability(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each genotype does and responds over all environments of both seasons."""
+    means = lsmeans.lsmeans_by_location(_observations_multiyear(SeasonTables(spark, data_dir)))
+    return selection.genotype_stability(lsmeans.with_labels(means, lsmeans.multiyear_labels()))
+
+
+def genotype_colours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Flower colour and pubescence of each genotype, from the plots of both seasons."""
+    t = SeasonTables(spark, data_dir)
+    return selection.genotype_colours(_plots(t), _prior(t))
+
+
 def multi_location_trials(spark: SparkSession, data_dir: str) -> DataFrame:
     return lsmeans.multi_location_trials(_observations(SeasonTables(spark, data_dir)))
 
@@ -334,6 +360,18 @@ def trait_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.trait_histogram(_observations(SeasonTables(spark, data_dir)))
 
 
+def trait_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Planned observations that look mistyped, to be reviewed before the means are fitted."""
+    observations = _observations(SeasonTables(spark, data_dir)).drop("notes", "note1", "note2")
+    return quality.trait_outliers(stored(observations, "observations"))
+
+
+def nir_sample_tracking(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far the NIR sample of every plot planned for protein and oil has got."""
+    t = SeasonTables(spark, data_dir)
+    return tracking.nir_sample_tracking(_plots(t), t.nir_master, t.nir_scans, _plan(t))
+
+
 def trait_quantiles_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.trait_quantiles_approx(_observations(SeasonTables(spark, data_dir)))
 

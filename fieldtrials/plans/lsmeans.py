@@ -219,6 +219,11 @@ def fit_status(obs: DataFrame) -> DataFrame:
 
 # ---------------------------------------------------------------- reports
 
+def with_labels(means: DataFrame, labels: dict = TRAIT_LABELS) -> DataFrame:
+    """Add the report's label of each trait."""
+    return means.withColumn("label", recode("trait", labels))
+
+
 def lsmeans_report(by_location: DataFrame, overall: DataFrame,
                    labels: dict = TRAIT_LABELS) -> DataFrame:
     """Long form of the per-trial report: site means, then overall means.
@@ -228,7 +233,7 @@ def lsmeans_report(by_location: DataFrame, overall: DataFrame,
     """
     site = by_location.select("test", "genotype", "loc", "trait", "lsmean")
     over = overall.select("test", "genotype", F.lit(OVERALL).alias("loc"), "trait", "lsmean")
-    both = site.unionByName(over).withColumn("label", recode("trait", labels))
+    both = with_labels(site.unionByName(over), labels)
     column = F.when(F.col("loc") == OVERALL, F.col("label")).otherwise(
         F.concat(F.coalesce(F.col("loc"), F.lit("NA")), F.lit(LABEL_SEPARATOR), F.col("label")))
     return both.select("test", "genotype", "loc", "label", column.alias("column"), "lsmean")

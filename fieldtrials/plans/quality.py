@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from typing import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fieldtrials.operators.relational import join_null_safe, latest_per_key
@@ -106,6 +106,40 @@ def trial_design_summary(clean_plots: DataFrame) -> DataFrame:
                  F.max("rep").alias("max_rep")))
 
 
+# ---------------------------------------------------------------- outliers
+
+#: How many scaled median deviations from its group's median a value may lie.
+PLAUSIBLE_DEVIATIONS = 3.5
+#: Makes the median deviation comparable with a standard deviation.
+MAD_SCALE = 0.6745
+
+
+def trait_outliers(obs: DataFrame, limit: float = PLAUSIBLE_DEVIATIONS) -> DataFrame:
+    """Implausible values per trial, site and trait, slipped decimal points above all.
+
+    Each value is held against the exact median of its group and the median
+    distance from it (``mad``).  ``likely_value`` is a tenth or tenfold of the value,
+    where that would be plausible.  Groups whose values are mostly equal
+    (``mad`` 0) list nothing.  Repeated rows count and are listed each time.
+
+    ``obs`` is read three times, so pass a stored table.  Exact medians are
+    merged from counts per distinct value before the shuffle, so no task holds
+    a group's rows.
+    """
+    values = obs.where(F.col("value").isNotNull()).select(
+        "test", "year", "loc", "genotype", "code", "rep", "plot", "trait", "value")
+    medians = values.groupBy(*GROUP).agg(F.median("value").alias("median"))
+    placed = join_null_safe(values, medians, GROUP, "inner")
+    spreads = placed.groupBy(*GROUP).agg(F.median(F.abs(F.col("value") - F.col("median"))).alias("mad")).where("mad >= 1e-9")
+
+    def plausible(value: Column) -> Column:
+        return MAD_SCALE * F.abs(value - F.col("median")) <= limit * F.col("mad")
+
+    tenth, tenfold = F.col("value") / 10, F.col("value") * 10
+    return (join_null_safe(placed, spreads, GROUP, "inner").where(~plausible(F.col("value")))
+            .withColumn("likely_value", F.when(plausible(tenth), tenth).when(plausible(tenfold), tenfold)))
+
+
 # ---------------------------------------------------------------- NIR screen
 
 #: Plausible ranges of the NIR predictions (percent), outside of which a
