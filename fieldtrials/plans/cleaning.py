@@ -295,12 +295,13 @@ def distinct_typed_twt_readings(readings: DataFrame) -> DataFrame:
     return typed_twt_readings(readings).distinct()
 
 
-def attach_master(latest: DataFrame, master: DataFrame) -> DataFrame:
-    """Clean NIR columns: scans with their plot identity from the master."""
+def attach_master(latest: DataFrame, master: DataFrame, *more: str) -> DataFrame:
+    """Clean NIR columns: scans with their plot identity from the master, and
+    ``more`` columns of the scans."""
     m = _master(master)
     joined = latest.join(m, latest["nir_no"] == m["__nir"], "left")
     return joined.select("test", "code", "plot", "rep", "genotype", "loc", "year",
-                         "moisture", "nir_no", "oil_dry_basis", "protein_dry_basis")
+                         "moisture", "nir_no", "oil_dry_basis", "protein_dry_basis", *more)
 
 
 def unparsed_twt_readings(readings: DataFrame, rep_limit: int = 5) -> DataFrame:

@@ -62,8 +62,13 @@ def merge_plot_data(clean_plots: DataFrame, clean_nir: DataFrame, clean_twt: Dat
     as the meter does not record them); each match gives a row.  Rows equal
     in every column (the plot record id included) count once.
     """
-    plots = plots_for_matching(clean_plots)
     readings = apply_twt_corrections(matched_twt_readings(clean_twt, clean_plots), corrections)
+    return attach_readings(clean_plots, clean_nir, readings)
+
+
+def attach_readings(clean_plots: DataFrame, clean_nir: DataFrame, readings: DataFrame) -> DataFrame:
+    """Plots with the NIR rows and test-weight readings that share their keys."""
+    plots = plots_for_matching(clean_plots)
     # The joins run on materialised key columns that stay until the distinct,
     # so the distinct groups within the last join's partitioning instead of
     # shuffling the merged table once more.
