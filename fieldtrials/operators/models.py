@@ -126,55 +126,12 @@ class RemlResult:
     converged: bool = True
 
 
-def _nelder_mead(f, x0: np.ndarray, step: float = 0.6, xtol: float = 1e-9,
-                 ftol: float = 1e-11, max_evals: int = 1500) -> tuple[np.ndarray, float, bool]:
-    """Minimise ``f`` from ``x0`` (standard reflection/expansion/contraction)."""
-    k = len(x0)
-    simplex = [x0.copy()]
-    for i in range(k):
-        x = x0.copy()
-        x[i] = x[i] + step if x[i] == 0 else x[i] * (1 + step)
-        simplex.append(x)
-    values = [f(x) for x in simplex]
-    evals = k + 1
-    while evals < max_evals:
-        order = np.argsort(values)
-        simplex = [simplex[i] for i in order]
-        values = [values[i] for i in order]
-        spread = max(np.abs(s - simplex[0]).max() for s in simplex[1:])
-        if spread <= xtol * max(1.0, np.abs(simplex[0]).max()) and values[-1] - values[0] <= ftol * max(1.0, abs(values[0])):
-            return simplex[0], values[0], True
-        centroid = np.mean(simplex[:-1], axis=0)
-        worst = simplex[-1]
-        xr = centroid + (centroid - worst)
-        fr = f(xr)
-        evals += 1
-        if fr < values[0]:
-            xe = centroid + 2.0 * (centroid - worst)
-            fe = f(xe)
-            evals += 1
-            if fe < fr:
-                simplex[-1], values[-1] = xe, fe
-            else:
-                simplex[-1], values[-1] = xr, fr
-        elif fr < values[-2]:
-            simplex[-1], values[-1] = xr, fr
-        else:
-            if fr < values[-1]:
-                xc = centroid + 0.5 * (xr - centroid)
-            else:
-                xc = centroid + 0.5 * (worst - centroid)
-            fc = f(xc)
-            evals += 1
-            if fc < min(fr, values[-1]):
-                simplex[-1], values[-1] = xc, fc
-            else:
-                best = simplex[0]
-                simplex = [best] + [best + 0.5 * (s - best) for s in simplex[1:]]
-                values = [values[0]] + [f(s) for s in simplex[1:]]
-                evals += k
-    best = int(np.argmin(values))
-    return simplex[best], values[best], False
+#: Relative standard deviations tried for crossed terms, and for the two largest.
+GRID = (0.0, 0.15, 0.3, 0.5, 0.8, 1.2, 2.0)
+GRID_LARGEST = (0.0, 0.3, 1.0)
+#: How many of the grid's minima are optimised, and how far above the best they may lie.
+MOST_STARTS = 3
+START_SLACK = 3.0
 
 
 class _RemlProblem:
@@ -193,76 +150,7 @@ class _RemlProblem:
         self.ztdm = z.T @ total
         self.xtdm = x.T @ total
         self.mtdm = float((total ** 2 / n).sum())
-        self.eye = np.eye(z.shape[1])
-
-    def solve(self, theta: np.ndarray):
-        lam = np.abs(theta)[self.idx]
-        s = self.eye + lam[:, None] * self.ztdz * lam[None, :]
-        chol = np.linalg.cholesky(s)
-        rhs = np.column_stack([lam[:, None] * self.ztdx, lam * self.ztdm])
-        y = np.linalg.solve(chol, rhs)
-        ya, yb = y[:, :-1], y[:, -1]
-        xthx = self.xtdx - ya.T @ ya
-        xthm = self.xtdm - ya.T @ yb
-        mthm = self.mtdm - yb @ yb
-        chol_x = np.linalg.cholesky(xthx)
-        beta = np.linalg.solve(xthx, xthm)
-        rss = max(mthm - beta @ xthm, 0.0)
-        logdet = 2.0 * np.log(np.diag(chol)).sum() + 2.0 * np.log(np.diag(chol_x)).sum()
-        return beta, rss, logdet
-
-    def deviance(self, theta: np.ndarray) -> float:
-        if hasattr(self, "bd"):
-            try:
-                return self.value_and_grad_fast(theta)[0]
-            except np.linalg.LinAlgError:
-                return np.inf
-        try:
-            _, rss, logdet = self.solve(theta)
-        except np.linalg.LinAlgError:
-            return np.inf
-        pen = self.within + rss
-        if pen <= 0:
-            pen = 1e-300
-        return (self.n_obs - self.p) * np.log(pen) + logdet
-
-    def value_and_grad(self, theta: np.ndarray) -> tuple[float, np.ndarray]:
-        """Deviance and its gradient in ``theta``.
-
-        With ``H = D^-1 + sum_k gamma_k Z_k Z_k'`` and ``gamma = theta^2``,
-        d dev / d gamma_k = tr(P Z_k Z_k') - (N - p) |Z_k' H^-1 r|^2 / (W + r' H^-1 r),
-        where ``P`` is the REML projection; all terms are formed from
-        q x q and q x p matrices (q = number of random levels).
-        """
-        lam = np.abs(theta)[self.idx]
-        b = self.ztdz
-        s = self.eye + lam[:, None] * b * lam[None, :]
-        chol = np.linalg.cholesky(s)
-        s_inv = np.linalg.inv(s)
-        lb = lam[:, None] * b
-        lzx = lam[:, None] * self.ztdx
-        lzm = lam * self.ztdm
-        s_lzx = s_inv @ lzx
-        s_lzm = s_inv @ lzm
-        xthx = self.xtdx - lzx.T @ s_lzx
-        xthm = self.xtdm - lzx.T @ s_lzm
-        mthm = self.mtdm - lzm @ s_lzm
-        chol_x = np.linalg.cholesky(xthx)
-        xthx_inv = np.linalg.inv(xthx)
-        beta = xthx_inv @ xthm
-        rss = max(mthm - beta @ xthm, 0.0)
-        pen = max(self.within + rss, 1e-300)
-        logdet = 2.0 * np.log(np.diag(chol)).sum() + 2.0 * np.log(np.diag(chol_x)).sum()
-        value = (self.n_obs - self.p) * np.log(pen) + logdet
-        s_lb = s_inv @ lb
-        m_diag = np.diag(b) - np.einsum("ij,ij->j", lb, s_lb)
-        q = self.ztdx - lb.T @ s_lzx
-        zthm = self.ztdm - lb.T @ s_lzm
-        zthr = zthm - q @ beta
-        p_diag = m_diag - np.einsum("ij,ij->i", q @ xthx_inv, q)
-        per_level = p_diag - (self.n_obs - self.p) * zthr ** 2 / pen
-        d_gamma = np.bincount(self.idx, weights=per_level, minlength=len(theta))
-        return float(value), 2.0 * np.abs(theta) * np.sign(theta + (theta == 0)) * d_gamma
+        self.prepare_blocks()
 
     def prepare_blocks(self) -> None:
         """Split the random levels into the largest term (b) and the rest (s).
@@ -294,7 +182,7 @@ class _RemlProblem:
         in closed form; only the remaining (small) terms are factored.
         """
         big_levels = self.b_levels
-        best = None
+        best, self.nested = None, False
         for k in np.unique(self.idx):
             if k == self.big:
                 continue
@@ -322,7 +210,7 @@ class _RemlProblem:
         self.n_rr = self.ztdz[np.ix_(r, r)]
         self.n_idx_r = self.idx[r]
         self.n_eye_r = np.eye(len(r))
-        self.value_and_grad_fast = self.nested_value_and_grad
+        self.value_and_grad_fast, self.nested = self.nested_value_and_grad, True
 
     def _rows_by_a(self, m: np.ndarray) -> np.ndarray:
         """Sum the rows of ``m`` (one per level of the largest term) by the
@@ -330,7 +218,7 @@ class _RemlProblem:
         return np.add.reduceat(m, self.n_starts, axis=0)
 
     def nested_value_and_grad(self, theta: np.ndarray) -> tuple[float, np.ndarray]:
-        """As :meth:`value_and_grad`, eliminating the largest term and the
+        """As :meth:`fast_value_and_grad`, eliminating the largest term and the
         term it is nested in, both in closed form."""
         sign = np.where(theta < 0, -1.0, 1.0)
         theta = np.abs(theta)
@@ -375,6 +263,7 @@ class _RemlProblem:
         beta = xthx_inv @ xthm
         rss = max(mthm - beta @ xthm, 0.0)
         pen = max(self.within + rss, 1e-300)
+        self.beta, self.pen = beta, pen
         logdet = (np.log(d).sum() + np.log(t_a).sum() + 2.0 * np.log(np.diag(chol_u)).sum()
                   + 2.0 * np.log(np.diag(chol_x)).sum())
         value = (self.n_obs - self.p) * np.log(pen) + logdet
@@ -407,6 +296,45 @@ class _RemlProblem:
         out[r] = self.n_br.T @ yb + self.n_ar.T @ ya + self.n_rr @ yr
         return out
 
+    def scored_starts(self, terms: int) -> list[np.ndarray]:
+        """Points to start from where crossed terms give several optima.
+
+        With the two largest terms held, the others enter through one small matrix,
+        so a whole grid of their values is scored at once.  Of the grid's local
+        minima those close to the best are returned."""
+        b, a, r, p = self.n_b, self.n_a, self.n_r, self.p
+        rest = np.unique(self.n_idx_r)
+        rows = np.column_stack([self.ztdz[:, r], self.ztdx, self.ztdm])
+        gram = np.block([[rows[r]], [self.ztdx[r].T, self.xtdx, self.xtdm[:, None]],
+                         [self.ztdm[r][None], self.xtdm[None], np.array([[self.mtdm]])]])
+        fixed, others = slice(len(r), len(r) + p), np.r_[:len(r), len(gram) - 1]
+        points = np.zeros((len(GRID_LARGEST),) * 2 + (len(GRID),) * len(rest) + (terms,))
+        for axis, (term, values) in enumerate([(self.big, GRID_LARGEST), (self.n_term, GRID_LARGEST)] + [(t, GRID) for t in rest]):
+            points[..., term] = np.reshape(values, [-1 if i == axis else 1 for i in range(points.ndim - 1)])
+        scores = np.empty(points.shape[:-1])
+        for at in np.ndindex(scores.shape[:2]):
+            lb, la = GRID_LARGEST[at[0]], GRID_LARGEST[at[1]]
+            d, s_ba = 1.0 + lb * lb * self.n_bd, lb * la * self.n_ba
+            t_a = 1.0 + la * la * self.n_ad - self._rows_by_a(s_ba * s_ba / d)
+            vb = lb * rows[b]
+            va = la * rows[a] - self._rows_by_a((s_ba / d)[:, None] * vb)
+            g = gram - vb.T @ (vb / d[:, None]) - va.T @ (va / t_a[:, None])
+            m = g[np.ix_(others, others)] - g[others, fixed] @ np.linalg.solve(g[fixed, fixed], g[fixed, others])
+            lam = points[at].reshape(-1, terms)[:, self.n_idx_r]
+            s = self.n_eye_r + lam[:, :, None] * m[:-1, :-1] * lam[:, None, :]
+            y = lam * m[:-1, -1]
+            rss = m[-1, -1] - (y * np.linalg.solve(s, y[:, :, None])[:, :, 0]).sum(axis=1)
+            value = (np.log(d).sum() + np.log(t_a).sum() + np.linalg.slogdet(g[fixed, fixed])[1] + np.linalg.slogdet(s)[1]
+                     + (self.n_obs - p) * np.log(np.maximum(self.within + rss, 1e-300)))
+            scores[at] = value.reshape(scores.shape[2:])
+        lowest = scores <= scores.min() + START_SLACK
+        for axis in range(scores.ndim):
+            higher = np.diff(scores, axis=axis) >= 0
+            edge = np.ones_like(np.take(higher, [0], axis))
+            lowest &= np.concatenate([higher, edge], axis) & np.concatenate([edge, ~higher], axis)
+        order = np.argsort(scores[lowest])[:MOST_STARTS]
+        return list(points[lowest][order])
+
     def _b_times(self, y: np.ndarray) -> np.ndarray:
         """Z'DZ @ y using its diagonal block for the largest term."""
         yb, ys = y[self.b_levels], y[self.s_levels]
@@ -416,7 +344,15 @@ class _RemlProblem:
         return out
 
     def fast_value_and_grad(self, theta: np.ndarray) -> tuple[float, np.ndarray]:
-        """As :meth:`value_and_grad`, by block elimination of the largest term."""
+        """Deviance and its gradient in ``theta``, by block elimination of the
+        largest term.
+
+        With ``H = D^-1 + sum_k gamma_k Z_k Z_k'`` and ``gamma = theta^2``,
+        d dev / d gamma_k = tr(P Z_k Z_k') - (N - p) |Z_k' H^-1 r|^2 / (W + r' H^-1 r),
+        where ``P`` is the REML projection; all terms are formed from
+        q x q and q x p matrices (q = number of random levels).  The genotype
+        effects and the penalised sum of squares stay in ``beta`` and ``pen``.
+        """
         sign = np.where(theta < 0, -1.0, 1.0)
         theta = np.abs(theta)
         lam_b = theta[self.big]
@@ -446,6 +382,7 @@ class _RemlProblem:
         beta = xthx_inv @ xthm
         rss = max(mthm - beta @ xthm, 0.0)
         pen = max(self.within + rss, 1e-300)
+        self.beta, self.pen = beta, pen
         logdet = (np.log(d).sum() + 2.0 * np.log(np.diag(chol_t)).sum()
                   + 2.0 * np.log(np.diag(chol_x)).sum())
         value = (self.n_obs - self.p) * np.log(pen) + logdet
@@ -468,10 +405,6 @@ class _RemlProblem:
         grad = sign * (2.0 * bls_term + 2.0 * theta * by_term)
         return float(value), grad
 
-    def sigma2(self, theta: np.ndarray) -> float:
-        _, rss, _ = self.solve(theta)
-        return (self.within + rss) / (self.n_obs - self.p)
-
 
 def _bfgs(fg, x0: np.ndarray, gtol: float = 1e-7, max_iter: int = 200
           ) -> tuple[np.ndarray, float, bool]:
@@ -514,27 +447,26 @@ def _bfgs(fg, x0: np.ndarray, gtol: float = 1e-7, max_iter: int = 200
     return x, f, False
 
 
-def _boundary_search(problem: _RemlProblem, fg, x: np.ndarray, f: float):
-    """Try setting each variance ratio to zero and re-optimising the rest.
+def _search_faces(fg, x: np.ndarray, f: float, gtol: float) -> tuple[np.ndarray, float]:
+    """Try each positive variance at zero and each zero one opened.
 
     The restricted likelihood can have an interior local optimum while the
-    global one lies on the boundary (a zero variance), so every coordinate is
-    tried at zero; an improvement is kept and the search repeated.
+    global one lies on the boundary (a zero variance), and a variance that an
+    optimiser starts at zero stays there.  An improvement is re-optimised and the
+    search repeated.
     """
     improved = True
     while improved:
         improved = False
-        for i in np.flatnonzero(x):
+        for i in range(len(x)):
             trial = x.copy()
-            trial[i] = 0.0
-            if problem.deviance(trial) >= f:
+            trial[i] = 0.0 if x[i] else 0.02
+            if fg(trial)[0] >= f - 1e-9 * max(1.0, abs(f)):
                 continue
-            xt, _, _ = _bfgs(fg, trial)
-            xt = np.abs(xt)
-            xt[i] = 0.0
-            ft = problem.deviance(xt)
+            trial[i] = 0.0 if x[i] else 0.15
+            xt, ft, _ = _bfgs(fg, trial, gtol)
             if ft < f - 1e-10 * max(1.0, abs(f)):
-                x, f, improved = xt, ft, True
+                x, f, improved = np.abs(xt), ft, True
                 break
     return x, f
 
@@ -602,26 +534,18 @@ def _fit_reml(g_labels, n, total, ss, x, z, term_index, random_terms,
     problem = _RemlProblem(n, total, ss, x, z, np.array(term_index))
     k = len(random_terms)
 
-    problem.prepare_blocks()
-
     def fg(theta):
         try:
             return problem.value_and_grad_fast(theta)
         except np.linalg.LinAlgError:
             return np.inf, np.zeros(k)
 
-    # The likelihood of crossed terms can have several optima: besides even
-    # variances, start with each term's variance above the others'.
-    starts = [np.ones(k)] + [np.where(np.arange(k) == i, 3.0, 0.2) for i in range(k if crossed else 0)]
+    starts = problem.scored_starts(k) if crossed and problem.nested else [np.ones(k)]
     best_x, best_f, converged = min((_bfgs(fg, start) for start in starts), key=lambda fit: fit[1])
-    if not converged:
-        x, f, conv = _nelder_mead(problem.deviance, np.abs(best_x) + 0.05)
-        if f < best_f:
-            best_x, best_f, converged = x, f, conv
-    best_x, best_f = _boundary_search(problem, fg, np.abs(best_x), best_f)
-    beta, _, _ = problem.solve(best_x)
-    sigma2 = problem.sigma2(best_x)
+    best_x, best_f = _search_faces(fg, np.abs(best_x), best_f, 1e-7)
+    fg(best_x)
+    sigma2 = problem.pen / (problem.n_obs - problem.p)
     variances = {":".join(t): float(sigma2 * best_x[i] ** 2) for i, t in enumerate(random_terms)}
     variances[residual_name] = float(sigma2)
     variances.setdefault("residual", 0.0)
-    return RemlResult(pd.Series(beta, index=g_labels), "ok", variances, converged)
+    return RemlResult(pd.Series(problem.beta, index=g_labels), "ok", variances, converged)

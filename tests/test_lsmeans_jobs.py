@@ -54,10 +54,21 @@ def test_by_location_matches_brute_force(spark, data_root, scale):
             assert got[k] == pytest.approx(v, rel=1e-7, abs=1e-7), k
 
 
-def _dense_reml(data: pd.DataFrame, terms):
-    """REML on the raw rows with dense covariance, Nelder-Mead from several starts."""
-    from fieldtrials.operators.models import _nelder_mead
+def _walk_down(f, x: np.ndarray) -> tuple[np.ndarray, float]:
+    """Minimise by single steps along each axis, halved when none helps."""
+    best, step = f(x), 0.5
+    while step > 1e-7:
+        moves = [np.abs(x + step * sign * axis) for axis in np.eye(len(x)) for sign in (1, -1)]
+        value, move = min(((f(m), i) for i, m in enumerate(moves)))
+        if value < best:
+            x, best = moves[move], value
+        else:
+            step /= 2
+    return x, best
 
+
+def _dense_reml(data: pd.DataFrame, terms):
+    """REML on the raw rows with dense covariance, from several starts."""
     y = data["value"].to_numpy(float)
     genotypes = sorted(data["genotype"].unique())
     x = np.column_stack([(data["genotype"] == g).to_numpy(float) for g in genotypes])
@@ -79,7 +90,7 @@ def _dense_reml(data: pd.DataFrame, terms):
 
     best = None
     for start in (1.0, 0.3, 2.0, 0.05):
-        th, f, _ = _nelder_mead(lambda t: dev(t)[0], np.full(len(terms), start))
+        th, f = _walk_down(lambda t: dev(t)[0], np.full(len(terms), start))
         for i in range(len(terms)):
             t0 = np.abs(th).copy()
             t0[i] = 0.0

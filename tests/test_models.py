@@ -4,8 +4,9 @@ import numpy as np
 import pandas as pd
 import pytest
 
+from fieldtrials.operators import models
 from fieldtrials.operators.models import reml_lsmeans, within_location_lsmeans
-from fieldtrials.plans.lsmeans import ACROSS_SITE_TERMS
+from fieldtrials.plans.lsmeans import ACROSS_SITE_TERMS, CROSSED_YEAR_TERMS, YEAR_IN_LOCATION_TERMS
 
 
 def _cells(rows, factors):
@@ -154,40 +155,64 @@ def test_reml_variances_name_the_saturated_term_when_residual_vanishes():
     assert result.variances["loc:genotype"] > 0.0
 
 
-def test_nested_elimination_matches_dense_likelihood():
-    import fieldtrials.operators.models as models
-    from fieldtrials.plans.lsmeans import YEAR_IN_LOCATION_TERMS
-
-    rng = np.random.default_rng(7)
-    rows = []
-    for site in ("S1", "S2", "S3"):
-        for year in (2020, 2021):
-            for rep in (1, 2):
-                for g in range(6):
-                    # Leave a few plots unmeasured so the design is unbalanced.
-                    if rng.random() < 0.15:
-                        continue
-                    rows.append((f"G{g}", site, year, rep, 40 + g + rng.normal(0, 2)))
-    cells = _cells(rows, ["genotype", "site", "year", "rep"])
+def _fit_inputs(cells, terms) -> tuple:
+    """What the fit makes of ``cells``: counts, totals, spreads and indicators."""
     captured = []
-    original = models._fit_reml
 
     def capture(g_labels, n, total, ss, x, z, term_index, *rest):
-        captured.append(models._RemlProblem(n, total, ss, x, z, np.array(term_index)))
-        return original(g_labels, n, total, ss, x, z, term_index, *rest)
+        captured.append((n, total, ss, x, z, np.array(term_index)))
+        raise ValueError("captured")
 
-    models._fit_reml = capture
+    original, models._fit_reml = models._fit_reml, capture
     try:
-        result = reml_lsmeans(cells, YEAR_IN_LOCATION_TERMS)
+        with pytest.raises(ValueError, match="captured"):
+            reml_lsmeans(cells, terms)
     finally:
         models._fit_reml = original
-    assert result.status == "ok"
-    problem = captured[0]
-    problem.prepare_blocks()
-    # genotype:site:year is nested in genotype:site, so the nested path is taken.
-    assert problem.value_and_grad_fast == problem.nested_value_and_grad
+    return captured[0]
+
+
+def _dense_deviance(theta, n, total, ss, x, z, term) -> float:
+    """The profiled REML deviance from the full covariance matrix of the cell means."""
+    y, p = total / n, x.shape[1]
+    h = np.diag(1 / n) + (z * theta[term] ** 2) @ z.T
+    hx = np.linalg.solve(h, x)
+    r = y - x @ np.linalg.solve(x.T @ hx, hx.T @ y)
+    return ((n.sum() - p) * np.log(ss.sum() + r @ np.linalg.solve(h, r)) + np.linalg.slogdet(h)[1] + np.log(n).sum()
+            + np.linalg.slogdet(x.T @ hx)[1])
+
+
+def _two_season_cells(seed: int, missing: float = 0.15, sites: int = 3) -> pd.DataFrame:
+    """Invented plots of two seasons, some of them unmeasured."""
+    rng = np.random.default_rng(seed)
+    rows = [(f"G{g}", f"S{site}", year, rep, 40 + g + site_effect + year_effect + rng.normal(0, 2))
+            for site in range(sites) for site_effect in [rng.normal(0, 2)] for year in (2020, 2021) for year_effect in [rng.normal(0, 2)]
+            for rep in (1, 2) for g in range(6) if rng.random() >= missing]
+    return _cells(rows, ["genotype", "site", "year", "rep"])
+
+
+@pytest.mark.parametrize("terms", [YEAR_IN_LOCATION_TERMS, CROSSED_YEAR_TERMS])
+def test_block_elimination_matches_the_dense_likelihood(terms):
+    inputs = _fit_inputs(_two_season_cells(7), terms)
+    problem = models._RemlProblem(*inputs)
+    # genotype:site:year is nested in genotype:site, so both are eliminated.
+    assert problem.nested
     for theta in (np.array([0.5, 1.2, 0.3, 0.8, 1.5]), np.array([1.0, 0.0, 0.7, 0.0, 2.0])):
-        dense_value, dense_grad = problem.value_and_grad(theta)
-        value, grad = problem.nested_value_and_grad(theta)
-        assert value == pytest.approx(dense_value, rel=1e-10)
-        assert np.allclose(grad, dense_grad, rtol=1e-7, atol=1e-8)
+        for method in (problem.nested_value_and_grad, problem.fast_value_and_grad):
+            value, grad = method(theta)
+            assert value == pytest.approx(_dense_deviance(theta, *inputs), rel=1e-10)
+            for i in np.flatnonzero(theta):
+                step = 1e-5 * np.eye(5)[i]
+                slope = (_dense_deviance(theta + step, *inputs) - _dense_deviance(theta - step, *inputs)) / 2e-5
+                assert grad[i] == pytest.approx(slope, rel=1e-4, abs=1e-5)
+
+
+@pytest.mark.parametrize("seed", range(6))
+def test_no_other_start_improves_a_crossed_fit(seed):
+    cells = _two_season_cells(seed, missing=0.3, sites=2 + seed % 3)
+    inputs = _fit_inputs(cells, CROSSED_YEAR_TERMS)
+    fit = reml_lsmeans(cells, CROSSED_YEAR_TERMS).variances
+    theta = np.sqrt([fit[":".join(t)] / fit["residual"] for t in CROSSED_YEAR_TERMS])
+    problem, rng = models._RemlProblem(*inputs), np.random.default_rng(seed)
+    others = [models._bfgs(problem.value_and_grad_fast, 10 ** rng.uniform(-1.5, 1, 5))[1] for _ in range(20)]
+    assert _dense_deviance(theta, *inputs) <= min(others) + 1e-5

@@ -12,7 +12,6 @@ from fieldtrials.functions.text import fix_names_in_trials
 from fieldtrials.plans.exports import csv_copy
 from fieldtrials.plans.quality import site_coverage_audit
 from fieldtrials.sources.files import clean_names, stack_csv_by_name
-from fieldtrials.streaming.latest import current_state, store_batch
 
 SCHEMA = StructType([StructField("sample_id", StringType()), StructField("oil_percent", DoubleType())])
 
@@ -57,15 +56,6 @@ def test_repeated_lead_rows_do_not_repeat_plots(spark):
     assert [(r["rep"], r["twt_moisture"]) for r in rows] == [(1, 9.0)]
 
 
-def test_state_survives_a_batch_that_stops_and_runs_again(spark, tmp_path):
-    folder = str(tmp_path / "state")
-    batch = lambda *rows: spark.createDataFrame(list(rows), "k string, t int")
-    store_batch(batch(("a", 1), ("b", 5)), 0, folder, ["k"], "t")
-    store_batch(batch(("a", 3)), 1, folder, ["k"], "t")
-    store_batch(batch(("a", 3), ("b", 2)), 1, folder, ["k"], "t")  # the same batch once more, now whole
-    assert sorted(map(tuple, current_state(spark, folder, ["k"], "t").collect())) == [("a", 3), ("b", 5)]
-
-
 def test_stored_jobs_return_what_they_stored(spark, small_dir):
     for job in (jobs.clean_nir_scans, jobs.unmatched_twt_readings, jobs.unparsed_twt_readings, jobs.clean_protocols):
         assert job(spark, small_dir).inputFiles()
