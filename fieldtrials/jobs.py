@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from fieldtrials.functions.text import fix_names_in_trials
 from fieldtrials.plans import (
-    cleaning, corrections, exports, lsmeans, merging, protocol, quality, reports, selection, tracking,
+    audits, cleaning, corrections, exports, lsmeans, merging, protocol, quality, reports, selection, tracking,
 )
 from fieldtrials.session import fresh_folder, stored
 from fieldtrials.sources.tables import SeasonTables
@@ -372,6 +372,23 @@ def nir_sample_tracking(spark: SparkSession, data_dir: str) -> DataFrame:
     return tracking.nir_sample_tracking(_plots(t), t.nir_master, t.nir_scans, _plan(t))
 
 
+def instrument_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What became of every scan and reading, per export file."""
+    t = SeasonTables(spark, data_dir)
+    return audits.scan_fates(t.nir_scans, t.nir_master, _plots(t)).unionByName(audits.reading_fates(t.twt_readings, _plots(t)))
+
+
+def twt_correction_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each hand correction has a reading and a plot, and rivals for it."""
+    t = SeasonTables(spark, data_dir)
+    return audits.audit_corrections(t.twt_corrections, merging.unmatched_twt_readings(_twt(t), _plots(t)), _twt(t), _plots(t))
+
+
+def trial_precision(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How precisely each trial measured each trait at each site."""
+    return lsmeans.trial_precision(_observations(SeasonTables(spark, data_dir)))
+
+
 def trait_quantiles_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.trait_quantiles_approx(_observations(SeasonTables(spark, data_dir)))
 

@@ -62,15 +62,15 @@ def _indicator(codes: np.ndarray, levels: int) -> np.ndarray:
 
 # ---------------------------------------------------------------- OLS
 
-def _reps_connected(counts: np.ndarray) -> bool:
-    """Whether the genotype-rep design (``counts[g, r] > 0`` links g and r)
-    is one connected piece, found as the transitive closure over reps."""
+def _rep_pieces(counts: np.ndarray) -> int:
+    """Pieces of the genotype-rep design (``counts[g, r] > 0`` links g and r),
+    found as the transitive closure over reps."""
     present = (counts > 0).astype(np.int64)
     reach = (present.T @ present) > 0
     while True:
         grown = (reach.astype(np.int64) @ reach.astype(np.int64)) > 0
         if np.array_equal(grown, reach):
-            return bool(reach.all())
+            return len(np.unique(reach, axis=0))
         reach = grown
 
 
@@ -102,7 +102,7 @@ def within_location_lsmeans(cells: pd.DataFrame, genotype: str = "genotype",
     total = data["total"].to_numpy(float)
     counts = np.zeros((n_g, n_r))
     np.add.at(counts, (g_codes, r_codes), n)
-    if not _reps_connected(counts):
+    if _rep_pieces(counts) > 1:
         return pd.Series(np.full(n_g, np.nan), index=g_labels), "ok"
     g_count, r_count = counts.sum(axis=1), counts.sum(axis=0)
     g_total = np.bincount(g_codes, weights=total, minlength=n_g)
@@ -116,6 +116,44 @@ def within_location_lsmeans(cells: pd.DataFrame, genotype: str = "genotype",
     return pd.Series(estimates, index=g_labels), "ok"
 
 
+def within_location_precision(cells: pd.DataFrame) -> tuple[int, float, int | None, float | None, float | None, float | None]:
+    """Number of values, mean, residual degrees of freedom and standard deviation,
+    its percentage of the mean, and the repeatability of ``value ~ genotype + rep``.
+
+    ``cells`` have ``genotype``, ``rep``, ``n``, ``total`` and ``ss``.  Repeatability is
+    the share of the variance between genotypes that is not error, at least 0.
+    With fewer than two genotypes or reps only the first two are known.
+    """
+    data = cells[cells["n"] > 0]
+    n, total = data["n"].to_numpy(float), data["total"].to_numpy(float)
+    count, mean = n.sum(), total.sum() / n.sum()
+    g_codes, n_g = _codes(data, ["genotype"])
+    r_codes, n_r = _codes(data, ["rep"])
+    if n_g < 2 or n_r < 2:
+        return int(count), mean, None, None, None, None
+    counts = np.zeros((n_g, n_r))
+    np.add.at(counts, (g_codes, r_codes), n)
+    # Deviations from the mean keep the sums of squares exact.
+    away = total - n * mean
+    spread = data["ss"].sum() + (away ** 2 / n).sum()
+    g_count, r_count = counts.sum(axis=1), counts.sum(axis=0)
+    g_away, r_away = np.bincount(g_codes, away, n_g), np.bincount(r_codes, away, n_r)
+    scaled = counts / g_count[:, None]
+    rest = r_away - scaled.T @ g_away
+    effects = np.linalg.lstsq(np.diag(r_count) - counts.T @ scaled, rest, rcond=1e-10)[0]
+    error = spread - (g_away ** 2 / g_count).sum() - effects @ rest
+    genotypes = spread - (r_away ** 2 / r_count).sum() - error
+    least = 1e-12 * (spread + count * mean ** 2)
+    error, genotypes = (0.0 if x < least else x for x in (error, genotypes))
+    error_df = int(count) - (n_g + n_r - _rep_pieces(counts))
+    genotype_df = int(count) - n_r - error_df
+    if error_df == 0:
+        return int(count), mean, 0, None, None, None
+    sd = (error / error_df) ** 0.5
+    repeatability = max(0.0, 1 - (error / error_df) / (genotypes / genotype_df)) if genotypes and genotype_df else None
+    return int(count), mean, error_df, sd, 100 * sd / abs(mean) if mean else None, repeatability
+
+
 # ---------------------------------------------------------------- REML
 
 @dataclass

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from typing import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fieldtrials.functions.numbers import nan_to_null, parse_decimal, parse_whole, trim_space
@@ -122,7 +122,8 @@ def split_nir_sample_id(scans: DataFrame) -> DataFrame:
     return scans.select("sample_id", "source_file", *[pieces[n].alias(n) for n in names])
 
 
-def _scan_values(scans: DataFrame) -> DataFrame:
+def scan_values(scans: DataFrame) -> DataFrame:
+    """Scans with their sample number and values, NaN read as missing."""
     return scans.select(
         "sample_id", "date_time_of_analysis", "source_file",
         extract_nir_number("sample_id").alias("nir_no"),
@@ -138,7 +139,7 @@ def _valid(df: DataFrame) -> DataFrame:
 
 def valid_nir_scans(scans: DataFrame) -> DataFrame:
     """Scans with positive moisture, protein and oil and a sample number."""
-    return _valid(_scan_values(scans))
+    return _valid(scan_values(scans))
 
 
 def latest_nir_per_number(valid_scans: DataFrame) -> DataFrame:
@@ -156,6 +157,11 @@ def _master(master: DataFrame) -> DataFrame:
                          *[F.col(k).alias(v) for k, v in MASTER_NAMES.items()])
 
 
+def named_master(master: DataFrame) -> DataFrame:
+    """The sample master with the plot table's column names."""
+    return _master(master).withColumnRenamed("__nir", "nir_no")
+
+
 def nir_master_lookup(numbered_scans: DataFrame, master: DataFrame) -> DataFrame:
     """Attach each scan's plot identity from the sample master (left join).
 
@@ -196,24 +202,24 @@ TWT_NAME_FIXES = (("test", "cvt", "CVT"), ("genotype", "check-a38", "CHECK-A38")
 TWT_READABLE_EXTENSIONS = (".csv", ".xlsx")
 
 
-def readable_twt_files(readings: DataFrame,
-                       extensions: Sequence[str] = TWT_READABLE_EXTENSIONS) -> DataFrame:
-    """Readings from files of a readable type (by extension, any case)."""
-    name = F.lower(F.col("source_file"))
+def is_readable_file(name: Column, extensions: Sequence[str] = TWT_READABLE_EXTENSIONS) -> Column:
+    """Whether a file is of a readable type (by extension, any case)."""
     ok = F.lit(False)
     for ext in extensions:
-        ok = ok | name.endswith(ext)
-    return readings.where(ok)
+        ok = ok | F.lower(name).endswith(ext)
+    return ok
+
+
+def readable_twt_files(readings: DataFrame,
+                       extensions: Sequence[str] = TWT_READABLE_EXTENSIONS) -> DataFrame:
+    """Readings from files of a readable type."""
+    return readings.where(is_readable_file(F.col("source_file"), extensions))
 
 
 def skipped_twt_files(readings: DataFrame,
                       extensions: Sequence[str] = TWT_READABLE_EXTENSIONS) -> DataFrame:
     """Distinct source files of a type that cannot be read."""
-    name = F.lower(F.col("source_file"))
-    ok = F.lit(False)
-    for ext in extensions:
-        ok = ok | name.endswith(ext)
-    return readings.where(~ok).select("source_file").distinct()
+    return readings.where(~is_readable_file(F.col("source_file"), extensions)).select("source_file").distinct()
 
 
 def split_twt_sample_id(readings: DataFrame) -> DataFrame:
@@ -232,35 +238,44 @@ def fix_name_typos(parsed: DataFrame, fixes=TWT_NAME_FIXES) -> DataFrame:
                          F.upper("loc").alias("loc"))
 
 
-def typed_twt_readings(readings: DataFrame, fixes=TWT_NAME_FIXES, rep_limit: int = 5,
-                       trial_rep_limits: Sequence[tuple[str, int]] = (("FQS ", 4),)) -> DataFrame:
-    """Readable readings parsed, fixed and limited (exact repeats may remain).
+#: Reps at or over this are impossible, in trials starting so at or over their own limit.
+TWT_REP_LIMIT = 5
+TWT_TRIAL_REP_LIMITS = (("FQS ", 4),)
 
-    Only readable file types are used.  IDs are split into their fields
-    (short IDs give NULLs), known typos are fixed, sites upper-cased, year and
-    rep read as whole numbers.  Reps at or over ``rep_limit`` (and NULL reps)
-    are dropped, and trials starting with a prefix of ``trial_rep_limits``
-    also drop reps at or over their own limit.
-    """
-    r = readable_twt_files(readings)
+
+def parsed_twt_readings(readings: DataFrame, *more: str, fixes=TWT_NAME_FIXES) -> DataFrame:
+    """Readings with their IDs split and typed, and ``more`` of their columns.
+
+    Short IDs give NULLs, known typos are fixed, sites upper-cased, year and rep
+    read as whole numbers."""
     sid = F.col("sample_id")
     cols = {n: split_piece(sid, i) for i, n in enumerate(TWT_FIELDS)}
     for column, text, replacement in fixes:
         cols[column] = replace_first(cols[column], text, replacement)
-    typed = r.select(
+    return readings.select(
         cols["test"].alias("test"), cols["genotype"].alias("genotype"),
         F.upper(cols["loc"]).alias("loc"),
         cols["year"].try_cast("bigint").alias("year"),
         cols["rep"].try_cast("bigint").alias("rep"),
         F.col("moisture").alias("twt_moisture"), F.col("weight").alias("twt_weight"),
         F.col("temperature").alias("twt_temperature"),
-        F.col("date_time").alias("twt_date_time"),
-    )
+        F.col("date_time").alias("twt_date_time"), *more)
+
+
+def is_usable_rep(rep_limit: int = TWT_REP_LIMIT,
+                  trial_rep_limits: Sequence[tuple[str, int]] = TWT_TRIAL_REP_LIMITS) -> Column:
+    """Whether a parsed reading's rep is possible in its trial; NULL without one."""
     keep = F.col("rep") < rep_limit
     for prefix, limit in trial_rep_limits:
         keep = keep & ~(F.coalesce(F.col("test").startswith(prefix), F.lit(False))
                         & (F.col("rep") >= limit))
-    return typed.where(keep)
+    return keep
+
+
+def typed_twt_readings(readings: DataFrame, fixes=TWT_NAME_FIXES, rep_limit: int = TWT_REP_LIMIT,
+                       trial_rep_limits: Sequence[tuple[str, int]] = TWT_TRIAL_REP_LIMITS) -> DataFrame:
+    """Parsed readings from readable files with a possible rep (exact repeats may remain)."""
+    return parsed_twt_readings(readable_twt_files(readings), fixes=fixes).where(is_usable_rep(rep_limit, trial_rep_limits))
 
 
 #: Keys of the latest test-weight reading.
@@ -268,8 +283,8 @@ TWT_LATEST_KEYS = ("test", "genotype", "loc", "rep")
 
 
 def clean_test_weight(readings: DataFrame, fixes=TWT_NAME_FIXES,
-                      rep_limit: int = 5,
-                      trial_rep_limits: Sequence[tuple[str, int]] = (("FQS ", 4),),
+                      rep_limit: int = TWT_REP_LIMIT,
+                      trial_rep_limits: Sequence[tuple[str, int]] = TWT_TRIAL_REP_LIMITS,
                       keys: Sequence[str] = TWT_LATEST_KEYS) -> DataFrame:
     """Clean test-weight table: the latest reading per trial, genotype, site
     and rep (NULLs grouping together; ties kept; NULL times dropped).  The

@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from fieldtrials.functions.labels import MULTIYEAR_TRAIT_LABELS, TRAIT_LABELS, recode
 from fieldtrials.functions.text import LABEL_SEPARATOR
 from fieldtrials.operators.grouped import map_groups
-from fieldtrials.operators.models import reml_lsmeans, within_location_lsmeans
+from fieldtrials.operators.models import reml_lsmeans, within_location_lsmeans, within_location_precision
 from fieldtrials.schemas import fields
 
 #: Random terms of the across-site model: site, rep within site, genotype by site.
@@ -331,3 +331,24 @@ def lsmeans_variance_components(obs: DataFrame) -> DataFrame:
 
     return map_groups(cells.join(multi, "test", "left_semi"), ["test", "trait"], fit,
                       VARIANCE_SCHEMA, _fit_partitions(cells))
+
+
+PRECISION_SCHEMA = fields(
+    "test string, loc string, trait string, n_values bigint, mean double, error_df bigint, error_sd double, "
+    "cv_pct double, repeatability double")
+
+
+def trial_precision(obs: DataFrame) -> DataFrame:
+    """How precisely each trial measured each trait at each site.
+
+    From the within-site model behind the adjusted means: residual standard
+    deviation, its percentage of the mean, and how far genotype differences
+    would repeat.  Rows equal in all columns count once; groups without a value
+    are left out."""
+    group = ["test", "loc", "trait"]
+    cells = observation_cells(obs.where(F.col("value").isNotNull()).distinct(), group + ["genotype", "rep"])
+
+    def fit(key_values: dict, pdf: pd.DataFrame) -> list[tuple]:
+        return [tuple(key_values[k] for k in group) + within_location_precision(pdf)]
+
+    return map_groups(cells, group, fit, PRECISION_SCHEMA, _fit_partitions(cells))

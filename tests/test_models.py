@@ -216,3 +216,30 @@ def test_no_other_start_improves_a_crossed_fit(seed):
     problem, rng = models._RemlProblem(*inputs), np.random.default_rng(seed)
     others = [models._bfgs(problem.value_and_grad_fast, 10 ** rng.uniform(-1.5, 1, 5))[1] for _ in range(20)]
     assert _dense_deviance(theta, *inputs) <= min(others) + 1e-5
+
+
+def test_precision_matches_least_squares_on_the_rows():
+    rng = np.random.default_rng(5)
+    for missing in (0.0, 0.2, 0.4):
+        rows = [(f"G{g}", rep, 30 + 2 * g + rep + rng.normal(0, 1)) for g in range(7) for rep in range(4) if rng.random() >= missing]
+        raw = pd.DataFrame(rows, columns=["genotype", "rep", "value"])
+        y = raw["value"].to_numpy()
+        reps, genotypes = (pd.get_dummies(raw[c].astype(str)).to_numpy(float) for c in ("rep", "genotype"))
+
+        def residual(x):
+            beta, _, rank, _ = np.linalg.lstsq(x, y, rcond=None)
+            return ((y - x @ beta) ** 2).sum(), len(y) - rank
+
+        (rss, df), (rss0, df0) = residual(np.hstack([reps, genotypes])), residual(reps)
+        n, mean, error_df, sd, cv, repeatability = models.within_location_precision(_cells(rows, ["genotype", "rep"]))
+        assert (n, mean, error_df) == (len(y), pytest.approx(y.mean()), df)
+        assert sd == pytest.approx((rss / df) ** 0.5) and cv == pytest.approx(100 * sd / mean)
+        assert repeatability == pytest.approx(max(0, 1 - (rss / df) / ((rss0 - rss) / (df0 - df))))
+
+
+def test_precision_without_spread_or_replication():
+    flat = [(g, rep, 5.0) for g in "ab" for rep in (1, 2)]
+    assert models.within_location_precision(_cells(flat, ["genotype", "rep"])) == (4, 5.0, 1, 0.0, 0.0, None)
+    split = [("a", 1, 1.0), ("b", 2, 3.0)]
+    assert models.within_location_precision(_cells(split, ["genotype", "rep"])) == (2, 2.0, 0, None, None, None)
+    assert models.within_location_precision(_cells(split[:1], ["genotype", "rep"])) == (1, 1.0, None, None, None, None)
