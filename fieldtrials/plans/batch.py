@@ -1,11 +1,12 @@
 """The whole season end to end, resumable after a stop.
 
 Every step's result is stored as Parquet under the run folder, in a folder
-named by the step's fingerprint: a hash of the step's name and version and
-of its inputs' fingerprints (raw input tables are fingerprinted by their
+named by the step's fingerprint: a hash of the step's name, of the library's
+code and of its inputs' fingerprints (raw input tables are fingerprinted by their
 files' paths, sizes and modification times).  A step whose fingerprint has
 a completion marker is reused; a changed input changes every fingerprint
-downstream of it, so exactly those steps run again.  Results are written to
+downstream of it, so exactly those steps run again.  So does a step whose
+workbooks are gone.  Results are written to
 a fresh attempt folder and the marker, naming that folder, is written last
 through a rename, so a stop at any point leaves either a complete result or
 none.  Later steps read earlier results from storage, which also cuts the
@@ -20,13 +21,39 @@ import os
 import uuid
 from typing import Callable
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from fieldtrials.plans import cleaning, exports, lsmeans, merging, protocol
 from fieldtrials.sources.tables import INPUT_TABLES, table_path
 
-STEP_VERSION = "1"
+#: The parts of the library that a step's result depends on.
+CODE_FOLDERS = ("functions", "operators", "plans", "sources")
+
+
+def code_fingerprint() -> str:
+    """Hash of the library's code, so that a correction is not answered with old results."""
+    root, digest = os.path.dirname(os.path.dirname(os.path.abspath(__file__))), hashlib.sha1()
+    for path in sorted(os.path.join(root, folder, name) for folder in CODE_FOLDERS for name in os.listdir(os.path.join(root, folder))):
+        if path.endswith(".py"):
+            with open(path, "rb") as source:
+                digest.update(source.read())
+    return digest.hexdigest()
+
+
+def _workbooks_exist(spark: SparkSession, manifest: DataFrame) -> bool:
+    """Whether every file that a manifest lists is still there."""
+    if "path" not in manifest.columns or manifest.isEmpty():
+        return True
+    folder = os.path.dirname(manifest.first()["path"])
+    try:
+        files = spark.read.format("binaryFile").load(folder).select(F.element_at(F.split("path", "/"), -1).alias("name"))
+        names = manifest.select(F.element_at(F.split("path", "/"), -1).alias("name"))
+        return names.join(files.select(F.url_decode(F.replace("name", F.lit("+"), F.lit("%2B"))).alias("name")), "name", "left_anti").isEmpty()
+    except AnalysisException:  # the folder itself is gone
+        return False
 
 
 def _jvm_fs(spark: SparkSession, path: str):
@@ -124,16 +151,17 @@ def run_season(spark: SparkSession, data_dir: str, run_dir: str,
     fingerprints = {name: input_fingerprint(spark, table_path(data_dir, name))
                     for name in INPUT_TABLES}
     frames = {name: spark.read.parquet(table_path(data_dir, name)) for name in INPUT_TABLES}
-    summary = []
+    summary, code = [], code_fingerprint()
     for name, inputs, fn in season_steps(run_dir):
-        fp = hashlib.sha1(json.dumps([name, STEP_VERSION, [fingerprints[i] for i in inputs]])
+        fp = hashlib.sha1(json.dumps([name, code, [fingerprints[i] for i in inputs]])
                           .encode()).hexdigest()[:16]
         marker = os.path.join(run_dir, name, f"{fp}.done")
         done = _read_text(spark, marker)
-        if done is None:
+        if done is None or not _workbooks_exist(spark, spark.read.parquet(done)):
             attempt = os.path.join(run_dir, name, f"{fp}-{uuid.uuid4().hex[:8]}")
             fn(*[frames[i] for i in inputs]).write.parquet(attempt)
-            _write_marker(spark, marker, attempt)
+            if done is None:  # else the old manifest holds again
+                _write_marker(spark, marker, attempt)
             done = attempt
         frames[name] = spark.read.parquet(done)
         fingerprints[name] = fp

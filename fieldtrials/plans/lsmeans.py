@@ -311,7 +311,8 @@ def lsmeans_variance_components(obs: DataFrame) -> DataFrame:
 
     Site, rep-in-site, genotype-by-site and residual variance of the model
     behind :func:`lsmeans_overall`, for trials grown at more than one site.
-    A group that cannot be fitted has status 'failed' and NULL variances.
+    A group that cannot be fitted has status 'failed' and NULL variances, one
+    whose means follow without any variance (a cell per genotype) 'means_only'.
     """
     cells = observation_cells(obs, ["test", "loc", "trait", "genotype", "rep"])
     multi = multi_location_trials(cells).select("test")
@@ -327,6 +328,8 @@ def lsmeans_variance_components(obs: DataFrame) -> DataFrame:
         if result is None or result.lsmeans is None:
             return [head + (None, None, None, None, "failed")]
         v = result.variances
+        if not v:
+            return [head + (None, None, None, None, "means_only")]
         return [head + tuple(v.get(n) for n in names) + (v.get("residual"), "ok")]
 
     return map_groups(cells.join(multi, "test", "left_semi"), ["test", "trait"], fit,

@@ -168,8 +168,9 @@ def nir_error_screen(scans: DataFrame, master: DataFrame,
     measures = list(plausible)
     valid = valid_nir_scans(scans).select("nir_no", "sample_id", "date_time_of_analysis",
                                           "source_file", *measures)
-    m = master.select(F.col("NIR_No").alias("nir_no"), "test")
-    with_trial = valid.join(m.dropDuplicates(["nir_no"]), "nir_no", "left")
+    # A number on two plots counts for the first of their trials.
+    trials = master.groupBy(F.col("NIR_No").alias("nir_no")).agg(F.min("test").alias("test"))
+    with_trial = valid.join(trials, "nir_no", "left")
     long = with_trial.unpivot(["nir_no", "sample_id", "date_time_of_analysis", "source_file", "test"],
                               measures, "measure", "value")
     base = ["nir_no", "sample_id", "date_time_of_analysis", "source_file", "test", "measure", "value"]
@@ -204,7 +205,7 @@ def nir_error_screen(scans: DataFrame, master: DataFrame,
                .agg(F.count_distinct("test", "loc", "Rows").alias("n_plots"))
                .where(F.col("n_plots") > 1))
     two_plots = (valid.join(doubled, "nir_no", "inner")
-                 .join(m.dropDuplicates(["nir_no"]), "nir_no", "left")
+                 .join(trials, "nir_no", "left")
                  .select("nir_no", "sample_id", "date_time_of_analysis", "source_file", "test",
                          F.lit(None).cast("string").alias("measure"),
                          F.lit(None).cast("double").alias("value"),

@@ -29,7 +29,7 @@ def report_column_positions(report: DataFrame) -> DataFrame:
     """
     kept = (report.where(F.col("lsmean").isNotNull())
             .select("test", F.col("loc").alias("band"), "column").distinct())
-    is_overall = (F.col("band") == OVERALL).cast("int")
+    is_overall = F.col("band").eqNullSafe(OVERALL).cast("int")
     order = Window.partitionBy("test").orderBy(is_overall, F.col("column"))
     return kept.withColumn("position", (F.row_number().over(order) + 1).cast("bigint"))
 

@@ -43,19 +43,13 @@ def read_csv_exports(spark: SparkSession, path: str, schema: StructType,
                      missing: Sequence[str] = ("", "NA")) -> DataFrame:
     """Read hand-kept CSV files with a header into the declared ``schema``.
 
-    Fields are read as text, matched to the schema by header name, trimmed
-    of white space, ``missing`` tokens become NULL, and the declared type is
-    applied (whole numbers, decimals, ISO times in UTC).
+    Several files are stacked by column name, whatever each file's order.
+    Fields are trimmed of white space, ``missing`` tokens become NULL, and the
+    declared type is applied (whole numbers, decimals, ISO times in UTC).
     """
-    raw = (spark.read.option("header", "true").option("escape", '"')
-           .option("multiLine", "true").option("nullValue", None).csv(path))
-    cols = []
-    for f in schema.fields:
-        if f.name in raw.columns:
-            cols.append(_typed_text(F.col(f"`{f.name}`"), f.dataType, missing).alias(f.name))
-        else:
-            cols.append(F.lit(None).cast(f.dataType).alias(f.name))
-    return raw.select(*cols)
+    as_text = StructType([StructField(f.name, StringType(), True) for f in schema.fields])
+    raw = stack_csv_by_name(spark, path, as_text, file_column=None)
+    return raw.select(*[_typed_text(F.col(f"`{f.name}`"), f.dataType, missing).alias(f.name) for f in schema.fields])
 
 
 def clean_name(header: str) -> str:
