@@ -49,7 +49,9 @@ PAIRS = list(combinations_with_replacement(range(len(FEATURES)), 2))
 #: With so many documents, a group's own estimate weighs as much as that of the
 #: wider group around it.
 HALF_WEIGHT = 200
-CONCENTRATION_STEPS = 4
+#: Estimates have settled once no centre moves by more than this share of its harmless
+#: spread; each step lowers the determinant, so they do.
+SETTLED = 0.01
 #: The most groups whose estimates (under 1 kB each) are sent to every worker.
 SENT_GROUPS = 20_000
 ESTIMATE = "group string, centre array<double>, precision array<double>, moments array<double>"
@@ -179,12 +181,15 @@ def outlier_estimates(stats: DataFrame) -> DataFrame:
     weights = F.zip_with("spread", floor, lambda a, b: 1 / (F.pow(1.4826 * a, F.lit(2.0)) + b * b))
     diagonal = F.array(*[weights[i] if i == j else F.lit(0.0) for i, j in PAIRS])
     estimate = stored(medians.join(spreads, "group").select("group", "centre", diagonal.alias("precision")), "quality-estimates")
-    for _ in range(CONCENTRATION_STEPS):
+    moved = float("inf")
+    while moved > SETTLED:
         placed = of_group(rows, estimate).select("group", "x", _distance().alias("distance"))
         middle = placed.groupBy("group").agg(_median("distance").alias("middle"))
         closer = of_group(placed, middle).where("distance <= middle")
         moments = _per_element(closer, F.concat("x", _products(F.col("x"))), F.avg, "moments")
-        estimate = stored(moments.mapInPandas(_precisions, ESTIMATE), "quality-estimates")
+        before, estimate = estimate, stored(moments.mapInPandas(_precisions, ESTIMATE), "quality-estimates")
+        moves = F.zip_with(F.zip_with("centre", "was", lambda a, b: F.abs(a - b)), floor, lambda a, b: a / b)
+        moved = estimate.join(before.select("group", F.col("centre").alias("was")), "group").agg(F.max(F.array_max(moves))).first()[0] or 0.0
     scale = (of_group(rows, estimate).select("group", _distance().alias("distance")).groupBy("group")
              .agg(F.greatest(F.lit(1.0), _median("distance") / _chi_square(0.5, len(FEATURES))).alias("scale")))
     values = estimate.join(scale, "group").select("group", F.concat("moments", F.array("scale")).alias("values"))
