@@ -6,6 +6,7 @@ import os
 import tempfile
 import uuid
 import zipfile
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -103,10 +104,26 @@ def fresh_folder(spark: SparkSession, name: str) -> str:
     return path
 
 
+_stored_at: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+
+
 def stored(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` to a new folder of the shared folder and read it back.
 
     Cuts the plan's lineage with a table that outlives any executor."""
     path = fresh_folder(df.sparkSession, name)
     df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    table = df.sparkSession.read.schema(df.schema).parquet(path)
+    _stored_at[table] = path
+    return table
+
+
+def discard(table: DataFrame) -> None:
+    """Delete the folder that :func:`stored` has just written for ``table``.
+
+    For steps of a loop that nothing reads any more; any other table stays."""
+    path = _stored_at.pop(table, None)
+    if path:
+        jvm = table.sparkSession._jvm
+        folder = jvm.org.apache.hadoop.fs.Path(path)
+        folder.getFileSystem(table.sparkSession._jsc.hadoopConfiguration()).delete(folder, True)
