@@ -83,16 +83,38 @@ def _with(first: str | int, check: Callable[..., Column]) -> Callable[[Column],
     return lambda match: check(first, match)
 
 
+def _let(value: Column, body: Callable[[Column], Column]) -> Column:
+    """``body`` of a value that is worked out once, however often it is used."""
+    return F.get(F.transform(F.array(value), body), F.lit(0))
+
+
+def _runs(items: Column) -> Column:
+    """An array cut into about as many runs as each of them has items."""
+    def cut(array: Column) -> Column:
+        length = F.greatest(F.ceil(F.sqrt(F.size(array))).cast("int"), F.lit(1))
+        return F.transform(F.sequence(F.lit(1), F.greatest(F.size(array), F.lit(1)), length), lambda i: F.slice(array, i, length))
+
+    return _let(items, cut)
+
+
+#: The end of a text from its last word but one on.
+_LAST_WORDS = rf"(?<![^{SPACE}])[^{SPACE}]++(?:[{SPACE}]++[^{SPACE}]++)?+[{SPACE}]*+$"
+
+
 def _words_before(gap: Column) -> Column:
     """The last two words of a text, in lower case with digits as 0."""
-    last = F.regexp_extract(F.substring(gap, -60, 60), rf"[^{SPACE}]+(?:[{SPACE}]+[^{SPACE}]+)?[{SPACE}]*$", 0)
+    # A short end of the text is searched first; it will do if both words begin in it.
+    end = F.substring(gap, -60, 60)
+    holds_both = end.rlike(rf"[{SPACE}][^{SPACE}]+[{SPACE}]+[^{SPACE}]+[{SPACE}]*$")
+    last = F.regexp_extract(F.when(holds_both, end).otherwise(gap), _LAST_WORDS, 0)
     return F.trim(F.regexp_replace(F.regexp_replace(F.lower(last), "[0-9]", "0"), rf"[{SPACE}]+", " "))
 
 
 def _matches(text: Column, kind: str, pattern: str) -> Column:
     """All matches as structs of ``start``, ``rank``, ``end``, ``value`` and ``before``.
 
-    The text is split at the matches; places are sums of the lengths so far."""
+    The text is split at the matches; places are sums of the lengths so far.  They
+    are summed run by run, so that no long array is copied for each match."""
     parts = F.zip_with(F.split(text, pattern), F.regexp_extract_all(text, F.lit(pattern), F.lit(0)),
                        lambda gap, value: F.struct(gap.alias("gap"), value.alias("value")))
     rank = F.lit(KINDS.index(kind) if kind in KINDS else len(KINDS))
@@ -106,7 +128,13 @@ def _matches(text: Column, kind: str, pattern: str) -> Column:
         return F.struct(end.alias("at"), F.when(part["value"].isNull(), state["found"]).otherwise(
             F.concat(state["found"], F.array(found))).alias("found"))
 
-    return F.aggregate(parts, F.struct(F.lit(0).alias("at"), none.alias("found")), add, lambda state: state["found"])
+    def add_run(state: Column, run: Column) -> Column:
+        of_run = F.aggregate(run, F.struct(state["at"].alias("at"), none.alias("found")), add)
+        return _let(of_run, lambda done: F.struct(
+            done["at"].alias("at"), F.concat(state["found"], F.array(done["found"])).alias("found")))
+
+    return F.aggregate(_runs(parts), F.struct(F.lit(0).alias("at"), F.array(none).alias("found")), add_run,
+                       lambda state: F.flatten(state["found"]))
 
 
 def find_formats(docs: DataFrame) -> DataFrame:
@@ -130,8 +158,16 @@ def find_formats(docs: DataFrame) -> DataFrame:
 
     tests = {"address": text.rlike(_AT), "number": has_digit}
     words = F.concat(*[F.when(tests[name], _matches(text, name, pattern)).otherwise(none) for name, pattern in UNKNOWN.items()])
-    free = lambda m: ~F.exists("known", lambda k: (k["start"] < m["end"]) & (m["start"] < k["end"]))
-    return docs.withColumn("unknown", F.filter(F.transform(words, bare), free))
+
+    def overlap(k: Column, m: Column) -> Column:
+        return F.coalesce((k["start"] < m["end"]) & (m["start"] < k["end"]), F.lit(False))
+
+    # Known data are sorted by start, so most runs of them are passed over as a whole.
+    runs = F.transform(_runs(F.col("known")), lambda run: F.struct(
+        F.get(run, F.lit(0))["start"].alias("start"), F.array_max(F.transform(run, lambda k: k["end"])).alias("end"), run.alias("known")))
+    free = _let(runs, lambda known: F.filter(F.transform(words, bare), lambda m: ~F.exists(
+        known, lambda run: overlap(run, m) & F.exists(run["known"], lambda k: overlap(k, m)))))
+    return docs.withColumn("unknown", free)
 
 
 def _likely_kind(value: Column, kinds: Column) -> Column:
@@ -150,9 +186,9 @@ def _other_words(docs: DataFrame, patterns: DataFrame) -> DataFrame:
     start = F.lit("")
     rows = docs.select(F.inline(F.arrays_zip(F.concat(F.array(start, start), words), F.concat(F.array(start), words), words))
                        .alias("first", "second", "word"))
-    before = F.trim(F.substring(F.concat_ws(" ", "first", "second", start), -60, 60))
+    before = F.trim(F.concat_ws(" ", "first", "second"))
     return (rows.where("NOT contains(word, '0') AND NOT contains(word, '@')").select(before.alias("before"), "word")
-            .join(F.broadcast(patterns.select("before")), "before").groupBy("before")
+            .join(patterns.select("before"), "before").groupBy("before")
             .agg(F.count_distinct(F.regexp_replace("word", r"\P{L}+", "")).alias("others")))
 
 

@@ -28,7 +28,8 @@ def test_formats_match_plain_search(spark):
         None, "", "mail a.b@c-d.example.com_x@y.org or z@nowhere, a@b.c@d.e", "é🙂 ip 1.2.3.4.5.6.7.8 and 256.1.1.1 010.0.0.255",
         "card 4539 1488-0343 6467, 4539148803436467 and 4539148803436468 12", "+1 (132) 555-1352 +1 2 +49 30 1234567890123456",
         "00000000000000 1.2.3 99999999999999999999.1.1.1", "1 2 3 4 5 6 7 8 9 0 1 2 3 4 5 6 7 8 9", "a@b.c " * 300,
-        "9" * 5_000, "x" * 50_000 + "@a.b", "1 " * 30_000, "a.b" * 5_000 + " 10.0.0.1", "+1" * 400 + " end"]
+        "9" * 5_000, "x" * 50_000 + "@a.b", "1 " * 30_000, "a.b" * 5_000 + " 10.0.0.1", "+1" * 400 + " end",
+        "a@b.c 10.0.0.1 x " * 15_000]
     df = spark.createDataFrame([(i, t, 1, "k") for i, t in enumerate(texts)], "doc_id long, text string, row int, known string")
     got = {r["doc_id"]: r for r in pd_.personal_data(df).collect()}
     for i, text in enumerate(texts):
@@ -41,7 +42,11 @@ def test_sure_patterns_discover_unknown_formats(spark):
     rows = [(i, f"note {i % 7} please call me at +1 555 010 {1000 + i}, thanks") for i in range(40)]
     rows += [(100, "please call me at (555)0101234!"), (101, "the build has number 20240101"), (102, "see item 555-0101234 here")]
     rows += [(200 + i, f"ordered from at {1000000 + i} or build number +1 555 010 {2000 + i}") for i in range(3)]
+    # Words count whole: the second long one differs in its first letter only.
+    rows += [(300 + i, f"see {'long' * 20} no +1 555 010 {3000 + i}") for i in range(8)]
+    rows += [(310, f"see {'long' * 20} no 030 123 45 67"), (311, f"see s{'long' * 20} no 030 123 45 67")]
     got = {r["doc_id"]: r for r in pd_.personal_data(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert got[310]["spans"] == "phone:88:101" and got[311]["spans"] == ""
     text = dict(rows)[100]
     assert got[100]["spans"] == f"phone:{text.index('555')}:{text.index('!')}" and got[100]["base_spans"] == ""
     assert got[101]["spans"] == got[102]["spans"] == ""
