@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from fieldtrials.functions.text import fix_names_in_trials
 from fieldtrials.plans import (
-    audits, cleaning, corrections, exports, lsmeans, merging, protocol, quality, reports, selection, tracking,
+    audits, cleaning, comparison, corrections, exports, lsmeans, merging, protocol, quality, reports, selection, tracking,
 )
 from fieldtrials.session import fresh_folder, stored
 from fieldtrials.sources.tables import SeasonTables
@@ -316,6 +316,11 @@ def genotype_stability(spark: SparkSession, data_dir: str) -> DataFrame:
     return selection.genotype_stability(lsmeans.with_labels(means, lsmeans.multiyear_labels()))
 
 
+def cross_trial_means(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every genotype of all trials and both seasons on one scale per trait."""
+    return comparison.cross_trial_means(_observations_multiyear(SeasonTables(spark, data_dir)))
+
+
 def genotype_colours(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flower colour and pubescence of each genotype, from the plots of both seasons."""
     t = SeasonTables(spark, data_dir)
