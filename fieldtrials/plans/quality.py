@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from typing import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fieldtrials.operators.relational import join_null_safe, latest_per_key
@@ -31,11 +31,10 @@ def missing_rate_by_trait(obs: DataFrame) -> DataFrame:
 
 def missing_samples(obs: DataFrame) -> DataFrame:
     """Every planned but missing observation with its group's missing rate."""
-    rates = missing_rate_by_trait(obs).select(*GROUP, F.col("na_rate").alias("na_pct"))
-    missing = obs.where(F.col("value").isNull())
-    joined = join_null_safe(missing, rates, list(GROUP), "inner")
-    return joined.select("loc", "test", "trait", "na_pct", "genotype", "code", "rep", "plot",
-                         "notes", "note1", "note2")
+    group = Window.partitionBy(*GROUP)
+    rated = obs.withColumn("na_pct", F.count_if(F.col("value").isNull()).over(group) / F.count(F.lit(1)).over(group))
+    return rated.where(F.col("value").isNull()).select(
+        "loc", "test", "trait", "na_pct", "genotype", "code", "rep", "plot", "notes", "note1", "note2")
 
 
 def trait_histogram(obs: DataFrame, bins: int = HISTOGRAM_BINS) -> DataFrame:
