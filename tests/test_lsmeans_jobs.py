@@ -123,7 +123,7 @@ def test_reml_on_cells_matches_dense_reml_on_rows():
         assert got[g] == pytest.approx(v, rel=1e-4), g
 
 
-def test_fit_status_counts_without_copying_rows(spark, data_dir):
+def test_fit_status_counts_without_copying_rows(spark, small_dir):
     """Each distinct count would otherwise send its own copy of every cell through the shuffle."""
-    plan = jobs.lsmeans_fit_status(spark, data_dir)._jdf.queryExecution().optimizedPlan().toString()
+    plan = jobs.lsmeans_fit_status(spark, small_dir)._jdf.queryExecution().optimizedPlan().toString()
     assert "Expand" not in plan
