@@ -5,7 +5,7 @@ import pandas as pd
 import pytest
 
 from fieldtrials.operators import models
-from fieldtrials.operators.models import reml_lsmeans, within_location_lsmeans
+from fieldtrials.operators.models import reml_lsmeans, within_location_lsmeans, within_location_lsmeans_of_groups
 from fieldtrials.plans.lsmeans import ACROSS_SITE_TERMS, CROSSED_YEAR_TERMS, YEAR_IN_LOCATION_TERMS
 
 
@@ -243,3 +243,30 @@ def test_precision_without_spread_or_replication():
     split = [("a", 1, 1.0), ("b", 2, 3.0)]
     assert models.within_location_precision(_cells(split, ["genotype", "rep"])) == (2, 2.0, 0, None, None, None)
     assert models.within_location_precision(_cells(split[:1], ["genotype", "rep"])) == (1, 1.0, None, None, None, None)
+
+
+def test_sites_fitted_together_equal_least_squares():
+    """Trials of several shapes, some without replication or values, in one call."""
+    rng = np.random.default_rng(7)
+    rows = [(site, f"G{g}", rep, g + 2.0 * rep + rng.normal()) for site in range(12) for g in range(1 + site % 5)
+            for rep in range(1 + site % 4) if rng.random() < 0.8]
+    cells = pd.DataFrame(rows, columns=["site", "genotype", "rep", "total"]).assign(n=1)
+    cells.loc[cells["site"] == 7, "n"] = 0
+    owner = pd.factorize(cells["site"])[0]
+    at, means, failed = within_location_lsmeans_of_groups(cells, owner)
+    assert sorted(zip(owner[at], cells["genotype"].iloc[at])) == sorted(set(zip(owner, cells["genotype"])))
+    assert 2 < failed.sum() < len(failed) - 2
+    for group in range(len(failed)):
+        own, found = cells[owner == group], dict(zip(cells["genotype"].iloc[at[owner[at] == group]], means[owner[at] == group]))
+        if failed[group]:
+            assert (own["n"] == 0).all() or own["genotype"].nunique() < 2 or own["rep"].nunique() < 2
+            assert np.isnan(list(found.values())).all()
+            continue
+        x = np.hstack([pd.get_dummies(own[c]).to_numpy(float) for c in ("genotype", "rep")])
+        genotypes, reps = own["genotype"].nunique(), own["rep"].nunique()
+        fit = np.linalg.lstsq(x, own["total"].to_numpy(), rcond=None)[0]
+        if np.linalg.matrix_rank(x) < genotypes + reps - 1:
+            assert np.isnan(list(found.values())).all()
+        else:
+            expected = fit[:genotypes] + fit[genotypes:].mean()
+            assert [found[g] for g in sorted(found)] == pytest.approx(list(expected))
