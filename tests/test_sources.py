@@ -1,9 +1,12 @@
 """Readers and writers: exact round trips on small invented files."""
 
 import datetime as dt
+import io
 import os
 import tempfile
+import tracemalloc
 
+import pytest
 from pyspark.sql import functions as F
 
 from fieldtrials.schemas import fields
@@ -58,3 +61,22 @@ def test_hand_kept_csv_trims_and_reads_na(spark):
     schema = fields("test string, rep bigint, w double, t timestamp_ntz")
     got = [tuple(r) for r in files.read_csv_exports(spark, folder, schema).collect()]
     assert got == [("T1", 2, 55.1, dt.datetime(2021, 12, 21, 7, 33, 8)), (None, None, None, None)]
+
+
+def test_long_sheets_are_written_and_read_row_by_row():
+    stream, written = io.BytesIO(), []
+
+    def rows():
+        for i in range(6000):
+            written.append(stream.tell())
+            yield [f"text {i * i}", i / 7, None, i % 2 == 0]
+
+    xlsx.write_workbook(stream, [("s", rows())])
+    assert written[0] < written[-1]
+    data = stream.getvalue()
+    tracemalloc.start()
+    try:
+        assert sum(row[1] for row in xlsx.iterate_first_sheet(data)) == pytest.approx(sum(range(6000)) / 7)
+        assert tracemalloc.get_traced_memory()[1] < 1_000_000
+    finally:
+        tracemalloc.stop()
