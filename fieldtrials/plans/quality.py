@@ -78,7 +78,8 @@ def unmatched_nir_scans(scans: DataFrame, master: DataFrame) -> DataFrame:
     numbered = nir_numbers(scans)
     cols = ["sample_id", "date_time_of_analysis", "source_file", "nir_no"]
     no_number = numbered.where(F.col("nir_no").isNull()).withColumn("reason", F.lit("no_number"))
-    known = master.select(F.col("NIR_No").alias("nir_no")).distinct()
+    # Repeated numbers do not matter here, and a table of all numbers would fill a task's memory.
+    known = master.select(F.col("NIR_No").alias("nir_no"))
     unknown = (numbered.where(F.col("nir_no").isNotNull())
                .join(known, "nir_no", "left_anti").withColumn("reason", F.lit("no_master")))
     return no_number.select(*cols, "reason").unionByName(unknown.select(*cols, "reason"))

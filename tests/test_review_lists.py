@@ -59,3 +59,15 @@ def test_every_stage_of_an_nir_sample(spark):
     out = {r["id"]: tuple(r)[7:] for r in tracking.nir_sample_tracking(plots, master, scans, plan).collect()}
     assert out == {0: (0, 0, None, "no_number"), 1: (1, 0, None, "not_scanned"), 2: (1, 1, day(1), "invalid"), 3: (1, 1, day(2), "mismatch"),
                    4: (2, 3, day(4), "measured"), 5: (1, 1, day(5), "measured"), 6: (2, 2, day(7), "mismatch")}
+
+
+def test_unmatched_scans_need_no_table_of_all_master_numbers(spark, capsys):
+    at = dt.datetime(2021, 9, 1)
+    scans = spark.createDataFrame([(i, at, "f.csv") for i in ("a_NIR-1", "a_nir-2", "a_NIR-3", "a_NIR-3", "none", None)],
+                                  "sample_id string, date_time_of_analysis timestamp_ntz, source_file string")
+    master = spark.createDataFrame([("NIR-1",), ("NIR-1",), ("NIR-2",), (None,)], "NIR_No string")
+    out = quality.unmatched_nir_scans(scans, master)
+    assert sorted((r["sample_id"] or "", r["nir_no"] or "", r["reason"]) for r in out.collect()) == [
+        ("", "", "no_number"), ("a_NIR-3", "NIR-3", "no_master"), ("a_NIR-3", "NIR-3", "no_master"), ("none", "", "no_number")]
+    out.explain()
+    assert "Aggregate" not in capsys.readouterr().out
