@@ -127,3 +127,9 @@ def test_fit_status_counts_without_copying_rows(spark, small_dir):
     """Each distinct count would otherwise send its own copy of every cell through the shuffle."""
     plan = jobs.lsmeans_fit_status(spark, small_dir)._jdf.queryExecution().optimizedPlan().toString()
     assert "Expand" not in plan
+
+
+def test_report_reads_its_observations_from_storage(spark, small_dir):
+    """Both models would otherwise merge the plots with their readings again."""
+    files = jobs.lsmeans_report_multiyear(spark, small_dir).inputFiles()
+    assert files and not any("field_book" in f for f in files)
