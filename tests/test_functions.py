@@ -75,3 +75,11 @@ def test_split_report_label(spark):
     df = spark.createDataFrame([("AVN - 2021 - Lodging",), ("AVN - Lodging",), ("Lodging",)], "s string")
     got = [tuple(r) for r in df.select(band, heading).collect()]
     assert got == [("AVN", "2021 - Lodging"), ("AVN", "Lodging"), ("Overall", "Lodging")]
+
+
+def test_numbers_are_trimmed_without_a_pattern(spark):
+    """Replacing a pattern took most of the time of reading a field book."""
+    cells = ["5", " 5\t", "\x0b7\r\n", "5\x85", "\xa05", "5 5", " ", "", None]
+    read = spark.createDataFrame([(c,) for c in cells], "c string").select(parse_decimal("c"), parse_whole("c"))
+    assert [tuple(r) for r in read.collect()] == [(5.0, 5), (5.0, 5), (7.0, 7)] + [(None, None)] * 6
+    assert "regexp_replace" not in read._jdf.queryExecution().optimizedPlan().toString()
